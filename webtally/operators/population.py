@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from webtally.functions.text import parse_decimal
 from webtally.operators.common import top_n
 
-H = parse_decimal(F.col("height"))
+
+def height_number():
+    """The height text, white-space trimmed, read as a decimal number."""
+    return parse_decimal(F.col("height"))
 
 
 def count_by_gender(people: DataFrame) -> DataFrame:
@@ -21,7 +24,7 @@ def count_by_gender(people: DataFrame) -> DataFrame:
 
 
 def men_taller_than(people: DataFrame, limit: float = 210) -> DataFrame:
-    return people.filter((F.col("gender") == "M") & (H > F.lit(limit)))
+    return people.filter((F.col("gender") == "M") & (height_number() > F.lit(limit)))
 
 
 def count_tall_men(people: DataFrame, limit: float = 180) -> DataFrame:
@@ -29,23 +32,23 @@ def count_tall_men(people: DataFrame, limit: float = 180) -> DataFrame:
 
 
 def avg_male_height(people: DataFrame) -> DataFrame:
-    return people.filter(F.col("gender") == "M").agg(F.avg(H).alias("avg_height"))
+    return people.filter(F.col("gender") == "M").agg(F.avg(height_number()).alias("avg_height"))
 
 
 def max_female_height(people: DataFrame) -> DataFrame:
     return people.filter(F.col("gender") == "F").agg(
-        F.max("height").alias("max_text"), F.max(H).alias("max_numeric"))
+        F.max("height").alias("max_text"), F.max(height_number()).alias("max_numeric"))
 
 
 def tallest(people: DataFrame, n: int = 50, numeric: bool = False) -> DataFrame:
     """The first n people by height, descending; ties by id then line_id."""
-    key = F.desc_nulls_last(H) if numeric else F.col("height").desc()
+    key = F.desc_nulls_last(height_number()) if numeric else F.col("height").desc()
     ranked = top_n(people, n, [key, F.col("id").asc(), F.col("line_id").asc()])
     return ranked.select("rank", "line_id", "id", "gender", "height")
 
 
 def height_histogram(people: DataFrame, width: int = 10) -> DataFrame:
-    sized = people.filter(F.col("gender").isin("F", "M")).withColumn("h", H) \
+    sized = people.filter(F.col("gender").isin("F", "M")).withColumn("h", height_number()) \
         .filter(F.col("h").isNotNull())
     bucket = (F.floor(F.col("h") / width) * width).cast("int")
     return sized.groupBy("gender", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
@@ -59,7 +62,7 @@ def approx_height_quantiles(people: DataFrame, qs=(0.5, 0.9, 0.99),
     and task, so no group is ever sorted whole; the rank error is at most
     1/accuracy of the group size.
     """
-    sized = people.filter(F.col("gender").isin("F", "M")).withColumn("h", H) \
+    sized = people.filter(F.col("gender").isin("F", "M")).withColumn("h", height_number()) \
         .filter(F.col("h").isNotNull())
     agg = sized.groupBy("gender").agg(
         F.percentile_approx("h", list(qs), accuracy).alias("__q"))
@@ -72,9 +75,9 @@ def population_summary(people: DataFrame) -> DataFrame:
     """Men over 180 and 210, average male height, greatest female height text."""
     is_m = F.col("gender") == "M"
     return people.agg(
-        F.count(F.when(is_m & (H > 180), 1)).alias("men_over_180"),
-        F.count(F.when(is_m & (H > 210), 1)).alias("men_over_210"),
-        F.avg(F.when(is_m, H)).alias("avg_male_height"),
+        F.count(F.when(is_m & (height_number() > 180), 1)).alias("men_over_180"),
+        F.count(F.when(is_m & (height_number() > 210), 1)).alias("men_over_210"),
+        F.avg(F.when(is_m, height_number())).alias("avg_male_height"),
         F.max(F.when(F.col("gender") == "F", F.col("height"))).alias("max_female_height"))
 
 
