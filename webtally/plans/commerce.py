@@ -103,3 +103,74 @@ def user_deal_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
     User 1's order list is the companion report ``user_orders``.
     """
     return C.user_deal_statistics(*_both(spark, base_dir))
+
+
+# Reference SQL (DuckDB dialect) for the user and order reports.
+_TABLES_SQL = """
+WITH uf AS (
+  SELECT line_id,
+         CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(value, ' '), ' ') END AS p
+  FROM user_lines
+), "user" AS (
+  SELECT line_id, p[1] AS userId, p[2] AS gender, TRY_CAST(p[3] AS INTEGER) AS age,
+         p[4] AS registerDate, p[5] AS role, p[6] AS region
+  FROM uf WHERE len(p) >= 6 AND regexp_full_match(p[3], '[+-]?[0-9]+')
+        AND TRY_CAST(p[3] AS INTEGER) IS NOT NULL
+), df AS (
+  SELECT line_id,
+         CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(value, ' '), ' ') END AS p
+  FROM deal_lines
+), deals AS (
+  SELECT line_id, p[1] AS orderId, p[2] AS orderDate, TRY_CAST(p[3] AS INTEGER) AS productId,
+         TRY_CAST(p[4] AS INTEGER) AS price, p[5] AS userId
+  FROM df WHERE len(p) >= 5
+        AND regexp_full_match(p[3], '[+-]?[0-9]+') AND TRY_CAST(p[3] AS INTEGER) IS NOT NULL
+        AND regexp_full_match(p[4], '[+-]?[0-9]+') AND TRY_CAST(p[4] AS INTEGER) IS NOT NULL
+)
+"""
+
+LOAD_USER_TABLE_SQL = _TABLES_SQL + 'SELECT * FROM "user"'
+
+LOAD_DEAL_TABLE_SQL = _TABLES_SQL + "SELECT * FROM deals"
+
+YEAR_ORDER_BUYERS_SQL = _TABLES_SQL + """
+SELECT count(*) AS order_rows, count(DISTINCT d.userId) AS distinct_users
+FROM deals d JOIN "user" u ON d.userId = u.userId WHERE contains(d.orderDate, '2015')
+"""
+
+COUNT_YEAR_ORDERS_SQL = _TABLES_SQL + """
+SELECT count(*) AS n FROM deals WHERE starts_with(orderDate, '2014')
+"""
+
+USER_ORDERS_SQL = _TABLES_SQL + """
+SELECT d.orderId, d.productId, d.price, u.userId
+FROM deals d JOIN "user" u ON d.userId = u.userId
+WHERE regexp_full_match(u.userId, '[+-]?[0-9]+') AND TRY_CAST(u.userId AS BIGINT) = 1
+"""
+
+USER_PRICE_STATS_SQL = _TABLES_SQL + """
+SELECT u.userId, max(d.price) AS max_price, min(d.price) AS min_price, avg(d.price) AS avg_price
+FROM deals d JOIN "user" u ON d.userId = u.userId
+WHERE regexp_full_match(u.userId, '[+-]?[0-9]+') AND TRY_CAST(u.userId AS BIGINT) = 10
+GROUP BY u.userId
+"""
+
+USER_SPEND_SUMMARY_SQL = _TABLES_SQL + """
+SELECT userId, count(*) AS orders, CAST(sum(price) AS BIGINT) AS spend, max(price) AS max_price,
+       min(price) AS min_price, avg(price) AS avg_price
+FROM deals WHERE userId IN (SELECT userId FROM "user") GROUP BY userId
+"""
+
+ORPHAN_DEALS_SQL = _TABLES_SQL + """
+SELECT line_id, orderId, userId, price FROM deals
+WHERE userId NOT IN (SELECT userId FROM "user")
+"""
+
+ORDERS_PER_YEAR_SQL = _TABLES_SQL + """
+SELECT CASE WHEN regexp_full_match(orderDate, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+            THEN year(try_strptime(orderDate, '%Y-%m-%d')) END AS year,
+       count(*) AS orders, CAST(sum(price) AS BIGINT) AS revenue
+FROM deals GROUP BY ALL
+"""

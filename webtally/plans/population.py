@@ -86,3 +86,54 @@ def export_delimited_text(spark: SparkSession, base_dir: str,
     lines = P.delimited_lines(load_population_table(spark, base_dir), ["id", "gender", "height"])
     write_text_lines(lines, target)
     return spark.read.text(target).withColumnRenamed("value", "line")
+
+
+# Reference SQL (DuckDB dialect).  Lines split on each space with trailing
+# empty pieces dropped; heights read as decimals after trimming white space.
+_POPULATION_SQL = """
+WITH f AS (
+  SELECT line_id,
+         CASE WHEN value = '' THEN ['']
+              WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(value, ' '), ' ') END AS p
+  FROM population_lines
+), population AS (
+  SELECT line_id, p[1] AS id, p[2] AS gender, p[3] AS height FROM f WHERE len(p) >= 3
+), h AS (
+  SELECT *, CASE WHEN regexp_full_match(
+                   trim(height, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)),
+                   '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+                 THEN CAST(trim(height, chr(32) || chr(9) || chr(10) || chr(11) || chr(12)
+                                || chr(13)) AS DOUBLE) END AS hn
+  FROM population
+)
+"""
+
+LOAD_POPULATION_TABLE_SQL = _POPULATION_SQL + "SELECT line_id, id, gender, height FROM population"
+
+COUNT_BY_GENDER_SQL = _POPULATION_SQL + "SELECT gender, count(*) AS n FROM population GROUP BY gender"
+
+COUNT_TALL_MEN_SQL = _POPULATION_SQL + "SELECT count(*) AS n FROM h WHERE gender = 'M' AND hn > 180"
+
+TALL_MEN_LIST_SQL = _POPULATION_SQL + """
+SELECT line_id, id, gender, height FROM h WHERE gender = 'M' AND hn > 210
+"""
+
+AVG_MALE_HEIGHT_SQL = _POPULATION_SQL + "SELECT avg(hn) AS avg_height FROM h WHERE gender = 'M'"
+
+MAX_FEMALE_HEIGHT_SQL = _POPULATION_SQL + """
+SELECT max(height) AS max_text, max(hn) AS max_numeric FROM h WHERE gender = 'F'
+"""
+
+HEIGHT_HISTOGRAM_BY_GENDER_SQL = _POPULATION_SQL + """
+SELECT gender, CAST(floor(hn / 10) * 10 AS INTEGER) AS bucket, count(*) AS n
+FROM h WHERE gender IN ('F', 'M') AND hn IS NOT NULL GROUP BY ALL
+"""
+
+POPULATION_STATISTICS_SQL = _POPULATION_SQL + """
+SELECT count(*) FILTER (WHERE gender = 'M' AND hn > 180) AS men_over_180,
+       count(*) FILTER (WHERE gender = 'M' AND hn > 210) AS men_over_210,
+       avg(hn) FILTER (WHERE gender = 'M') AS avg_male_height,
+       max(height) FILTER (WHERE gender = 'F') AS max_female_height
+FROM h
+"""

@@ -110,3 +110,88 @@ def late_file_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def duplicate_delivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.duplicate_delivery_report(_lines(spark, base_dir))
+
+
+# Reference SQL (DuckDB dialect) over the landed tables, stating what the
+# reports above return.  Positions in DuckDB lists are 1-based.
+_DISTINCT_FIELDS_SQL = """
+WITH d AS (
+  SELECT DISTINCT path, line_no, value FROM access_log
+), f AS (
+  SELECT path, line_no,
+         split_part(value, ' ', 1) AS ip,
+         string_split(string_split(value, '"')[2], ' ')[2] AS page,
+         string_split(value, '"')[4] AS referrer,
+         string_split(value, '"')[6] AS agent
+  FROM d
+), e AS (
+  SELECT f.*, s.host AS known_host, s.param
+  FROM f LEFT JOIN search_engines s ON string_split(f.referrer, '/')[3] = s.host
+), k AS (
+  SELECT path, line_no, ip, page, referrer, agent,
+         CASE WHEN referrer IS NULL THEN NULL WHEN known_host IS NULL THEN '' ELSE known_host END
+           AS engine,
+         CASE WHEN referrer IS NULL THEN NULL WHEN known_host IS NULL THEN ''
+              ELSE coalesce(string_split(list_filter(
+                     string_split(string_split(referrer, '?')[2], '&'),
+                     lambda x: starts_with(x, param || '='))[1], '=')[2], '') END AS keyword,
+         CASE WHEN agent IS NULL THEN NULL WHEN contains(agent, 'Android') THEN 'Android'
+              WHEN contains(agent, 'iPhone') THEN 'iPhone' ELSE 'Default' END AS device
+  FROM e
+)
+"""
+
+PARSE_LOG_FIELDS_SQL = _DISTINCT_FIELDS_SQL + """
+SELECT path, line_no, ip, page, referrer, agent, engine, keyword, device FROM k
+"""
+
+PV_TOTAL_SQL = "SELECT count(*) AS pv FROM (SELECT DISTINCT path, line_no FROM access_log)"
+
+PV_BY_IP_SQL = _DISTINCT_FIELDS_SQL + "SELECT ip, count(*) AS pv FROM k GROUP BY ip"
+
+PV_BY_SEARCH_ENGINE_SQL = _DISTINCT_FIELDS_SQL + """
+SELECT engine, count(*) AS pv FROM k WHERE engine <> '' GROUP BY engine
+"""
+
+PV_BY_KEYWORD_SQL = _DISTINCT_FIELDS_SQL + """
+SELECT keyword, count(*) AS pv FROM k WHERE keyword <> '' GROUP BY keyword
+"""
+
+PV_BY_DEVICE_SQL = _DISTINCT_FIELDS_SQL + """
+SELECT device, count(*) AS pv FROM k WHERE device IS NOT NULL GROUP BY device
+"""
+
+PV_BY_PAGE_SQL = _DISTINCT_FIELDS_SQL + """
+SELECT page, count(*) AS pv FROM k WHERE page IS NOT NULL GROUP BY page
+"""
+
+TOP_IPS_SQL = _DISTINCT_FIELDS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY pv DESC, ip) AS INTEGER) AS rank, ip, pv
+FROM (SELECT ip, count(*) AS pv FROM k GROUP BY ip)
+QUALIFY rank <= 10
+"""
+
+BOTTOM_IPS_SQL = _DISTINCT_FIELDS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY pv, ip) AS INTEGER) AS rank, ip, pv
+FROM (SELECT ip, count(*) AS pv FROM k GROUP BY ip)
+QUALIFY rank <= 10
+"""
+
+REFERRER_ENGINE_KEYWORD_SQL = _DISTINCT_FIELDS_SQL + """
+SELECT referrer, any_value(engine) AS engine, any_value(keyword) AS keyword, count(*) AS pv
+FROM k WHERE referrer IS NOT NULL GROUP BY referrer
+"""
+
+CLASSIFY_DEVICE_SQL = _DISTINCT_FIELDS_SQL + """
+SELECT agent, any_value(device) AS device, count(*) AS pv
+FROM k WHERE agent IS NOT NULL GROUP BY agent
+"""
+
+ENGINE_SHARE_BY_DEVICE_SQL = _DISTINCT_FIELDS_SQL + """
+SELECT engine,
+       CAST(count(*) FILTER (WHERE device = 'iPhone') AS BIGINT) AS iphone_pv,
+       CAST(count(*) FILTER (WHERE device = 'Android') AS BIGINT) AS android_pv,
+       CAST(count(*) FILTER (WHERE device = 'Default') AS BIGINT) AS default_pv,
+       count(*) AS total_pv
+FROM k WHERE engine <> '' AND device IS NOT NULL GROUP BY engine
+"""
