@@ -98,17 +98,18 @@ def log_time_text(value="value") -> Column:
 def log_time(value="value") -> Column:
     """Bracketed log time read as 'yyyy-MM-dd HH: mm: ss' in UTC, else NULL.
 
-    The instant is built with ``make_timestamp(.., 'UTC')`` so it does not
-    depend on the session time zone; impossible dates give NULL.
+    The layout is fixed-width, so once the text matches it the fields are
+    cut by position; the instant is built with ``make_timestamp(.., 'UTC')``,
+    which does not depend on the session time zone.  Impossible dates and
+    times give NULL.
     """
     t = log_time_text(value)
-    ok = t.rlike(LOG_TIME_LAYOUT)
 
-    def part(i):
-        return F.regexp_extract(t, LOG_TIME_LAYOUT, i).cast("int")
+    def part(pos, n):
+        return F.substring(t, pos, n).try_cast("int")
 
-    return F.when(ok, F.try_make_timestamp(part(1), part(2), part(3), part(4), part(5),
-                                           part(6), F.lit("UTC")))
+    return F.when(t.rlike(LOG_TIME_LAYOUT), F.try_make_timestamp(
+        part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(16, 2), part(20, 2), F.lit("UTC")))
 
 
 def utc_date(ts) -> Column:

@@ -24,8 +24,15 @@ REPORTS = ("total", "ip", "engine", "keyword", "device", "page")
 
 
 def distinct_lines(df: DataFrame) -> DataFrame:
-    """One row per ``(path, line_no)``."""
-    return df.dropDuplicates(LINE_KEY)
+    """One row per ``(path, line_no)``.
+
+    Copies of a line are identical rows, so every column derived from the
+    line is equal across copies and a plain DISTINCT over the projected
+    columns removes them.  That runs as a hash aggregate on all columns (no
+    ``first()`` buffers, which would force a sort-based aggregate and block
+    exchange reuse).
+    """
+    return df.distinct()
 
 
 def with_engine(df: DataFrame, engines: DataFrame, referrer_col: str = "referrer",

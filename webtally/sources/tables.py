@@ -13,9 +13,34 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+# A table at most this large on disk may be spread and cached (see read_table).
+SMALL_TABLE_BYTES = 256 * 1024 * 1024
+
+
+def _size_on_disk(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Batch read of one landed table."""
-    return spark.read.parquet(table_path(base_dir, name))
+    """Batch read of one landed table.
+
+    A large table arrives in many files and row groups, so its scan already
+    has enough tasks and is returned as it is.  A small table stored as one
+    row group is read by a single task, and every per-line parse before the
+    first shuffle would run there; such a table (checked to be at most
+    SMALL_TABLE_BYTES on disk) is spread round-robin over the default
+    parallelism and cached, so later filters and parses run on all cores and
+    repeated reads of it are served from memory.
+    """
+    path = table_path(base_dir, name)
+    df = spark.read.parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores and _size_on_disk(spark, path) <= SMALL_TABLE_BYTES:
+        df = df.repartition(cores).cache()
+    return df
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,
