@@ -95,21 +95,23 @@ def log_time_text(value="value") -> Column:
     return F.when((start > 0) & (close > 0), F.substring(tail, 1, close - 1))
 
 
+# The bracketed time right after the first '[', in the log layout, up to ']'.
+LOG_TIME_IN_LINE = r"^[^\[]*\[([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}: [0-9]{2}: [0-9]{2})\]"
+# The log layout with an explicit UTC offset appended, for parsing.
+LOG_TIME_FORMAT = "yyyy-MM-dd HH: mm: ss Z"
+
+
 def log_time(value="value") -> Column:
     """Bracketed log time read as 'yyyy-MM-dd HH: mm: ss' in UTC, else NULL.
 
-    The layout is fixed-width, so once the text matches it the fields are
-    cut by position; the instant is built with ``make_timestamp(.., 'UTC')``,
-    which does not depend on the session time zone.  Impossible dates and
-    times give NULL.
+    One regular expression takes the text between the first '[' and the next
+    ']' when it has the layout; it is parsed with an explicit '+0000'
+    offset, so the instant does not depend on the session time zone.
+    Impossible dates and times give NULL.
     """
-    t = log_time_text(value)
-
-    def part(pos, n):
-        return F.substring(t, pos, n).try_cast("int")
-
-    return F.when(t.rlike(LOG_TIME_LAYOUT), F.try_make_timestamp(
-        part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(16, 2), part(20, 2), F.lit("UTC")))
+    t = F.regexp_extract(_col(value), LOG_TIME_IN_LINE, 1)
+    return F.when(t != "", F.try_to_timestamp(F.concat(t, F.lit(" +0000")),
+                                              F.lit(LOG_TIME_FORMAT)))
 
 
 def utc_date(ts) -> Column:
