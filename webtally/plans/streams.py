@@ -24,3 +24,47 @@ def running_pv_by_ip_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     work = new_work_dir(spark, "running_pv_by_ip")
     run_until_done(T.start_running_ip_counts(spark, base_dir, f"{work}/out", f"{work}/ckpt"))
     return T.read_running_ip_counts(spark, f"{work}/out")
+
+
+def live_gender_counts_stream(spark: SparkSession, base_dir: str,
+                              length: str = "1 second") -> DataFrame:
+    """The dashboard job run as a stream over the stored topic records."""
+    from webtally.streaming import live_counts as LC
+    work = new_work_dir(spark, "live_gender_counts")
+    q = LC.start_live_counts(spark, base_dir, f"{work}/out", f"{work}/ckpt", length)
+    run_until_done(q)
+    LC.flush(spark, f"{work}/out", 1_000_000, length)
+    return LC.read_published(spark, f"{work}/out")
+
+
+def traffic_report_by_log_time_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Six reports per 30-second window of log time, from the stream."""
+    from webtally.sources.tables import read_table
+    work = new_work_dir(spark, "traffic_log_time")
+    engines = read_table(spark, base_dir, "search_engines")
+    run_until_done(T.start_log_time_reports(spark, base_dir, engines, f"{work}/out",
+                                            f"{work}/ckpt"))
+    return T.read_log_time_reports(spark, f"{work}/out")
+
+
+def ingest_access_log_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The request table written incrementally by the ingestion streams."""
+    from webtally.sources.tables import read_table
+    from webtally.streaming import ingest as IS
+    work = new_work_dir(spark, "ingest")
+    engines = read_table(spark, base_dir, "search_engines")
+    for q in IS.start_ingest(spark, base_dir, engines, f"{work}/requests",
+                             f"{work}/quarantine", f"{work}/ckpt"):
+        run_until_done(q)
+    from webtally.operators.ingest import REQUEST_COLUMNS
+    from pyspark.sql import functions as F
+    table = spark.read.parquet(f"{work}/requests")
+    return table.withColumn("log_date", F.col("log_date").cast("date")).select(*REQUEST_COLUMNS)
+
+
+def dashboard_feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The dashboard series from the result topic read as a stream."""
+    from webtally.streaming import feed as FS
+    work = new_work_dir(spark, "dashboard_feed")
+    run_until_done(FS.start_feed(spark, base_dir, f"{work}/out", f"{work}/ckpt"))
+    return FS.read_feed(spark, f"{work}/out")

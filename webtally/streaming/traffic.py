@@ -39,6 +39,43 @@ def arrival_reports(lines: DataFrame, engines: DataFrame, seconds: int = 30,
             .select(F.col("w.start").alias("batch_start"), "report", "item", "pv"))
 
 
+LOG_TIME_SCHEMA = "window_start timestamp, report string, item string, pv bigint"
+LOG_TIME_KEYS = ["window_start", "report", "item"]
+
+
+def log_time_reports(lines: DataFrame, engines: DataFrame, seconds: int = 30,
+                     delay: str = "10 minutes") -> DataFrame:
+    """Streaming counts of the six reports per window of log time.
+
+    Late files still count in the windows of their log times: the count
+    state is kept without an event-time watermark, so nothing is dropped.
+    """
+    d = _deduped(lines, delay)
+    timed = d.withColumn("log_time", W.L.log_time(F.col("value"))) \
+        .filter(F.col("log_time").isNotNull())
+    fields = W.parse_fields(timed, engines, keep=("log_time",))
+    exploded = fields.select(W.L.floor_time(F.col("log_time"), seconds).alias("window_start"),
+                             F.explode(W.report_items(fields)).alias("ri"))
+    return (exploded.groupBy("window_start", F.col("ri.report").alias("report"),
+                             F.col("ri.item").alias("item"))
+            .agg(F.count(F.lit(1)).alias("pv")))
+
+
+def start_log_time_reports(spark: SparkSession, source_dir: str, engines: DataFrame,
+                           out_dir: str, checkpoint_dir: str, available_now: bool = True):
+    lines = stream_table(spark, source_dir, "access_log")
+    writer = (log_time_reports(lines, engines).writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint_dir)
+              .foreachBatch(epoch_log_sink(out_dir)))
+    writer = writer.trigger(availableNow=True) if available_now else \
+        writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
+def read_log_time_reports(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_latest(spark, out_dir, LOG_TIME_SCHEMA, LOG_TIME_KEYS)
+
+
 def start_traffic_reports(spark: SparkSession, source_dir: str, engines: DataFrame,
                           out_dir: str, checkpoint_dir: str, available_now: bool = True,
                           max_files_per_trigger: int | None = None):
