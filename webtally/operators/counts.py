@@ -55,44 +55,126 @@ def _seconds(interval: str) -> int:
     return int(n) * mult
 
 
-def _zero_spine(spans: DataFrame, step: int) -> DataFrame:
-    """Zero rows for every window of each code from ``first`` to ``end``.
+def _spread(df: DataFrame) -> int:
+    """Tasks over which expanded blocks are spread: the cluster's cores."""
+    return df.sparkSession.sparkContext.defaultParallelism
 
-    Windows are cut into blocks of ``SPINE_BLOCK`` steps; blocks are
-    shuffled on (code, block) and expanded there, so a code seen early in a
-    long history is spread over many tasks.
-    """
-    first_s = F.unix_seconds(F.col("first"))
-    end_s = F.unix_seconds(F.col("end"))
-    block = F.lit(step * SPINE_BLOCK)
-    blocks = spans.select(
-        "code", first_s.alias("f"), end_s.alias("e"),
-        F.explode(F.sequence(F.floor(first_s / block), F.floor(end_s / block))).alias("b"))
-    blocks = blocks.repartition("code", "b")
-    # Block b covers [b*block, (b+1)*block); windows on the step grid from f.
-    lo = F.col("f") + F.greatest(F.lit(0), F.ceil((F.col("b") * block - F.col("f")) / step) * step)
-    hi = F.least(F.col("e"), (F.col("b") + 1) * block - 1)
-    return (blocks.filter(lo <= hi)
-            .select("code", F.explode(F.sequence(lo, hi, F.lit(step))).alias("s"))
-            .select(F.timestamp_seconds("s").alias("window_start"), "code",
-                    F.lit(0).cast("bigint").alias("count")))
-
-
-def _with_zeros(counts: DataFrame, step: int) -> DataFrame:
-    """Add zero rows to (window_start, code, count) counts.
-
-    Rows whose code is NULL mark windows of records without codes; they bound
-    the time span but are not reported.
+
+def _code_blocks(counts: DataFrame, step: int, lo: int | None, hi: int | None) -> DataFrame:
+    """One row per (code, block) that the zero-retention output covers.
+
+    ``counts`` holds (window_start, code, count); rows with a NULL code mark
+    windows of records without codes, which bound the span but are not
+    reported.  A code covers its windows from its first non-zero window to
+    the last window of the whole span, cut to [lo, hi] (epoch seconds) when
+    given.  Blocks are ``SPINE_BLOCK`` windows long.
     """
-    spans = counts.groupBy("code").agg(F.min("window_start").alias("first"),
-                                       F.max("window_start").alias("last"))
-    # One row per code: the global last window is a max over this small table.
-    spans = spans.withColumn("end", F.max("last").over(Window.partitionBy())) \
+    spans = counts.groupBy("code").agg(F.min(F.unix_seconds("window_start")).alias("f"),
+                                       F.max(F.unix_seconds("window_start")).alias("last"))
+    # One row per code: the span's last window is a max over this small table.
+    spans = spans.withColumn("e", F.max("last").over(Window.partitionBy())) \
         .filter(F.col("code").isNotNull())
-    nonzero = counts.filter(F.col("code").isNotNull()).select("window_start", "code", "count")
-    return (nonzero.unionByName(_zero_spine(spans, step))
-            .groupBy("window_start", "code")
-            .agg(F.sum("count").cast("bigint").alias("count")))
+    if lo is not None:
+        spans = spans.withColumn("lo", F.greatest(F.col("f"), F.lit(lo)))
+    else:
+        spans = spans.withColumn("lo", F.col("f"))
+    if hi is not None:
+        spans = spans.withColumn("e", F.least(F.col("e"), F.lit(hi)))
+    spans = spans.filter(F.col("lo") <= F.col("e"))
+    block = step * SPINE_BLOCK
+    return spans.select("code", "f", "lo", "e", F.explode(F.sequence(
+        F.floor((F.col("lo") - F.col("f")) / block), F.floor((F.col("e") - F.col("f")) / block)))
+        .alias("k"))
+
+
+def _block_counts(counts: DataFrame, step: int) -> DataFrame:
+    """Non-zero counts gathered per (code, block) as a map window -> count.
+
+    A block holds at most ``SPINE_BLOCK`` windows, so each map is bounded.
+    Blocks are numbered from the code's first window, like ``_code_blocks``.
+    """
+    block = step * SPINE_BLOCK
+    nz = counts.filter(F.col("code").isNotNull()).select(
+        "code", F.unix_seconds("window_start").alias("s"), "count")
+    firsts = nz.groupBy("code").agg(F.min("s").alias("f"))
+    keyed = nz.join(firsts, "code").withColumn("k", F.floor((F.col("s") - F.col("f")) / block))
+    return keyed.groupBy("code", "k").agg(
+        F.map_from_entries(F.collect_list(F.struct("s", "count"))).alias("m"))
+
+
+def _block_windows(step: int):
+    """Window starts of block ``k`` of a code, clipped to [lo, e]."""
+    block = step * SPINE_BLOCK
+    start = F.greatest(F.col("lo"), F.col("f") + F.col("k") * block)
+    start = F.col("f") + F.ceil((start - F.col("f")) / step) * step
+    stop = F.least(F.col("e"), F.col("f") + (F.col("k") + 1) * block - 1)
+    return F.when(start <= stop, F.sequence(start, stop, F.lit(step))) \
+        .otherwise(F.array().cast("array<bigint>"))
+
+
+def _with_zeros(counts: DataFrame, step: int, lo: int | None = None,
+                hi: int | None = None) -> DataFrame:
+    """Zero-retention rows (window_start, code, count) from non-zero counts.
+
+    Every code gets a row for each window from its first non-zero window to
+    the end of the span.  The (code, block) list and the per-block count maps
+    are both small; windows are expanded after their join, block by block,
+    so the zero rows are never shuffled.
+    """
+    blocks = _code_blocks(counts, step, lo, hi)
+    joined = blocks.join(_block_counts(counts, step), ["code", "k"], "left")
+    # The joined rows are few and small, so adaptive execution would pack them
+    # into one task; an explicit spread lets every task expand its blocks.
+    joined = joined.repartition(_spread(counts), "code", "k")
+    return joined.select("code", "m", F.explode(_block_windows(step)).alias("s")).select(
+        F.timestamp_seconds("s").alias("window_start"), "code",
+        F.coalesce(F.try_element_at("m", F.col("s")), F.lit(0)).cast("bigint").alias("count"))
+
+
+def _zero_payloads(counts: DataFrame, step: int, size: int, lo: int | None = None,
+                   hi: int | None = None) -> DataFrame:
+    """One payload per window with zero retention, built block by block.
+
+    Blocks are aligned to the span's first window, so every code's block k
+    covers the same windows; per block the codes present (with their first
+    window and count map) are gathered into one small row, and each window's
+    payload lists the codes seen by then.
+    """
+    block = step * SPINE_BLOCK
+    g_first = F.min("f").over(Window.partitionBy())
+    spans = counts.groupBy("code").agg(F.min(F.unix_seconds("window_start")).alias("f"),
+                                       F.max(F.unix_seconds("window_start")).alias("last"))
+    spans = spans.withColumn("e", F.max("last").over(Window.partitionBy())) \
+        .filter(F.col("code").isNotNull()).withColumn("g", g_first)
+    spans = spans.withColumn("lo", F.greatest(F.col("f"), F.lit(lo)) if lo is not None
+                             else F.col("f"))
+    if hi is not None:
+        spans = spans.withColumn("e", F.least(F.col("e"), F.lit(hi)))
+    spans = spans.filter(F.col("lo") <= F.col("e"))
+    blocks = spans.select("code", "f", "lo", "e", "g", F.explode(F.sequence(
+        F.floor((F.col("lo") - F.col("g")) / block),
+        F.floor((F.col("e") - F.col("g")) / block))).alias("k"))
+    nz = counts.filter(F.col("code").isNotNull()).select(
+        "code", F.unix_seconds("window_start").alias("s"), "count")
+    maps = nz.join(spans.select("code", "g"), "code") \
+        .withColumn("k", F.floor((F.col("s") - F.col("g")) / block)) \
+        .groupBy("code", "k").agg(F.map_from_entries(F.collect_list(F.struct("s", "count")))
+                                  .alias("m"))
+    per_block = blocks.join(maps, ["code", "k"], "left").groupBy("k").agg(
+        F.first("g").alias("g"), F.min("lo").alias("lo"), F.max("e").alias("e"),
+        F.array_sort(F.collect_list(F.struct("code", "f", "m")),
+                     lambda a, b: F.when(a["code"] < b["code"], -1)
+                     .when(a["code"] > b["code"], 1).otherwise(0)).alias("codes"))
+    per_block = per_block.repartition(_spread(counts), "k")
+    start = F.greatest(F.col("lo"), F.col("g") + F.col("k") * block)
+    stop = F.least(F.col("e"), F.col("g") + (F.col("k") + 1) * block - 1)
+    wins = per_block.select("codes", F.explode(F.sequence(start, stop, F.lit(step))).alias("s"))
+    entries = F.transform(F.filter("codes", lambda c: c["f"] <= F.col("s")),
+                          lambda c: F.create_map(c["code"], F.coalesce(
+                              F.try_element_at(c["m"], F.col("s")), F.lit(0)).cast("bigint")))
+    return wins.select(F.timestamp_seconds("s").alias("window_start"),
+                       F.timestamp_seconds(F.col("s") + size).alias("window_end"),
+                       F.to_json(entries).alias("payload"))
 
 
 def _coded_tokens(msgs: DataFrame, codes: tuple[str, ...] | None) -> DataFrame:
@@ -102,6 +184,19 @@ def _coded_tokens(msgs: DataFrame, codes: tuple[str, ...] | None) -> DataFrame:
     return t
 
 
+def raw_window_counts(msgs: DataFrame, length: str = "1 second", slide: str | None = None,
+                      codes: tuple[str, ...] | None = None) -> DataFrame:
+    """Counts per (window_start, code), plus NULL-code rows marking windows
+    whose records carry no (accepted) code; the input of zero retention."""
+    t = _coded_tokens(msgs, codes)
+    if slide is None:
+        t = t.withColumn("window_start", floor_time(F.col("timestamp"), _seconds(length)))
+        return t.groupBy("window_start", "code").agg(F.count(F.col("code")).alias("count"))
+    w = F.window("timestamp", length, slide)
+    return (t.groupBy(w.alias("w"), "code").agg(F.count(F.col("code")).alias("count"))
+            .select(F.col("w.start").alias("window_start"), "code", "count"))
+
+
 def counts_with_zeros(msgs: DataFrame, length: str = "1 second",
                       codes: tuple[str, ...] | None = None) -> DataFrame:
     """Tumbling counts where a code, once seen, reports 0 in later windows.
@@ -110,11 +205,7 @@ def counts_with_zeros(msgs: DataFrame, length: str = "1 second",
     holding the latest.  With ``codes`` only those tokens are counted; the
     other records still bound the span.
     """
-    step = _seconds(length)
-    t = _coded_tokens(msgs, codes).withColumn("window_start",
-                                              floor_time(F.col("timestamp"), step))
-    counts = t.groupBy("window_start", "code").agg(F.count(F.col("code")).alias("count"))
-    return _with_zeros(counts, step)
+    return _with_zeros(raw_window_counts(msgs, length, None, codes), _seconds(length))
 
 
 def sliding_counts_with_zeros(msgs: DataFrame, length: str = "7 seconds",
@@ -124,12 +215,14 @@ def sliding_counts_with_zeros(msgs: DataFrame, length: str = "7 seconds",
     Windows run from the first holding the earliest record to the last
     holding the latest; a code counts 0 in later windows without its tokens.
     """
-    t = _coded_tokens(msgs, None)
-    w = F.window("timestamp", length, slide)
-    counts = t.groupBy(w.alias("w"), "code") \
-        .agg(F.count(F.col("code")).alias("count")) \
-        .select(F.col("w.start").alias("window_start"), "code", "count")
-    return _with_zeros(counts, _seconds(slide))
+    return _with_zeros(raw_window_counts(msgs, length, slide), _seconds(slide))
+
+
+def live_payloads(msgs: DataFrame, length: str = "1 second",
+                  slide: str | None = None) -> DataFrame:
+    """Every window's payload with zero retention (tumbling or sliding)."""
+    step = _seconds(slide or length)
+    return _zero_payloads(raw_window_counts(msgs, length, slide), step, _seconds(length))
 
 
 def window_payloads(counts: DataFrame, length: str = "1 second") -> DataFrame:

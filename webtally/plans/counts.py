@@ -52,14 +52,12 @@ def counts_to_json(spark: SparkSession, base_dir: str, length: str = "1 second")
 def live_gender_counts(spark: SparkSession, base_dir: str,
                        length: str = "1 second") -> DataFrame:
     """Every window's payload with zero retention, over the stored records."""
-    counts = C.counts_with_zeros(_msgs(spark, base_dir), length)
-    return C.window_payloads(counts, length)
+    return C.live_payloads(_msgs(spark, base_dir), length)
 
 
 def live_gender_counts_sliding(spark: SparkSession, base_dir: str, length: str = "7 seconds",
                                slide: str = "1 second") -> DataFrame:
-    counts = C.sliding_counts_with_zeros(_msgs(spark, base_dir), length, slide)
-    return C.window_payloads(counts, length)
+    return C.live_payloads(_msgs(spark, base_dir), length, slide)
 
 
 def dedup_gender_messages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -85,7 +85,9 @@ def export_delimited_text(spark: SparkSession, base_dir: str,
     target = out_dir or new_work_dir(spark, "export_delimited_text")
     lines = P.delimited_lines(load_population_table(spark, base_dir), ["id", "gender", "height"])
     write_text_lines(lines, target)
-    return spark.read.text(target).withColumnRenamed("value", "line")
+    # Lines end with '\n' only; reading with that separator keeps a '\r'
+    # that belongs to a field.
+    return spark.read.option("lineSep", "\n").text(target).withColumnRenamed("value", "line")
 
 
 # Reference SQL (DuckDB dialect).  Lines split on each space with trailing

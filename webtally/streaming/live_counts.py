@@ -48,13 +48,9 @@ def publish(spark: SparkSession, out_dir: str, epoch: int, length: str,
     if path_exists(spark, pub_dir):
         last = read_epochs(spark, pub_dir, PAYLOAD_SCHEMA).agg(
             F.max(F.unix_seconds("window_start"))).first()[0]
-    rows = C._with_zeros(counts, C._seconds(length))
-    s = F.unix_seconds("window_start")
-    if last is not None:
-        rows = rows.filter(s > F.lit(last))
-    if until_seconds is not None:
-        rows = rows.filter(s <= F.lit(until_seconds))
-    write_epoch(C.window_payloads(rows, length), pub_dir, epoch)
+    step = C._seconds(length)
+    lo = None if last is None else last + step
+    write_epoch(C._zero_payloads(counts, step, step, lo, until_seconds), pub_dir, epoch)
 
 
 def start_live_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
