@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
+from pyspark import StorageLevel
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,22 +38,24 @@ def forecast_monthly(history: DataFrame, horizon: int = 12) -> DataFrame:
     if first is None:
         return history.select("month", F.lit("actual").alias("kind"),
                               F.col("orders").cast("double"), F.col("revenue").cast("double"))
-    t = F.months_between("month", F.lit(first)).cast("int")
-    feats = history.withColumn("t", t.cast("double")).withColumn("moy", F.month("month") - 1)
+    def features(df: DataFrame) -> DataFrame:
+        t = F.months_between("month", F.lit(first)).cast("double")
+        moy = [(F.month("month") == m).cast("double").alias(f"m{m}") for m in range(2, 13)]
+        return VectorAssembler(inputCols=["t"] + [f"m{m}" for m in range(2, 13)],
+                               outputCol="features").transform(
+            df.select("*", t.alias("t"), *moy))
+
+    # One row per month: a single partition is bounded by the calendar.
+    feats = features(history).coalesce(1).persist()
     last_t = feats.agg(F.max("t")).first()[0]
-    future = history.sparkSession.range(1, horizon + 1).select(
-        F.add_months(F.lit(first), (F.lit(int(last_t)) + F.col("id")).cast("int")).alias("month"))
-    future = future.withColumn("t", F.months_between("month", F.lit(first)).cast("double")) \
-        .withColumn("moy", F.month("month") - 1)
-    enc = OneHotEncoder(inputCols=["moy"], outputCols=["moy_vec"], dropLast=True)
-    vec = VectorAssembler(inputCols=["t", "moy_vec"], outputCol="features")
+    future = features(history.sparkSession.range(1, horizon + 1).select(
+        F.add_months(F.lit(first), (F.lit(int(last_t)) + F.col("id")).cast("int")).alias("month")))
     out = future.select("month")
     for measure in ("orders", "revenue"):
-        lr = LinearRegression(featuresCol="features", labelCol=measure,
+        lr = LinearRegression(featuresCol="features", labelCol=measure, solver="normal",
                               predictionCol=f"{measure}_fc", regParam=0.0)
-        model = Pipeline(stages=[enc, vec, lr]).fit(feats.withColumn(measure,
-                                                                     F.col(measure).cast("double")))
-        pred = model.transform(future.withColumn(measure, F.lit(0.0))).select(
+        model = lr.fit(feats.withColumn(measure, F.col(measure).cast("double")))
+        pred = model.transform(future).select(
             "month", F.greatest(F.col(f"{measure}_fc"), F.lit(0.0)).alias(measure))
         out = out.join(pred, "month")
     actual = history.select("month", F.lit("actual").alias("kind"),
@@ -84,6 +87,9 @@ def forecast_next_day(hourly: DataFrame, recent_days: int = 7) -> DataFrame:
                          "forecast_pv")
 
 
+USERS_PER_TASK = 50_000
+
+
 def spend_segments(users: DataFrame, summary: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """K-means segments of known users by age, order count and average price.
 
@@ -93,6 +99,10 @@ def spend_segments(users: DataFrame, summary: DataFrame, k: int = 4, seed: int =
     feats = summary.join(users, "userId").select(
         "userId", F.col("age").cast("double").alias("age"),
         F.col("orders").cast("double").alias("orders"), F.col("avg_price"))
+    # K-means passes over the users many times: persist them, in partitions
+    # of about USERS_PER_TASK users.
+    parts = max(1, -(-feats.count() // USERS_PER_TASK))
+    feats = feats.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
     vec = VectorAssembler(inputCols=["age", "orders", "avg_price"], outputCol="raw")
     scale = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     km = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment")

@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-NUM_FEATURES = 1 << 18
+NUM_FEATURES = 1 << 16
+USERS_PER_TASK = 50_000
 FEATURE_FIELDS = ("cat_id", "brand_id", "merchant_id", "action", "age_range", "item_id")
 
 
@@ -52,11 +54,18 @@ def predict_gender(shop: DataFrame, reg: float = 0.05) -> DataFrame:
     """Train on labelled users outside the held-out fifth; score every user."""
     shop = shop.filter(F.col("user_id").isNotNull())
     labels = user_labels(shop)
-    data = user_features(shop).join(labels, "user_id")
+    # One row per user: persisted so the optimizer's passes do not rebuild
+    # the features from the raw rows.
+    data = user_features(shop).join(labels, "user_id").persist(StorageLevel.MEMORY_AND_DISK)
     train = data.filter(F.col("label").isin(0, 1) & ~is_held_out(F.col("user_id"))) \
         .withColumn("y", F.col("label").cast("double"))
+    # Each optimizer step is one pass over the training users; partitions of
+    # about USERS_PER_TASK users keep the per-step task count in line with
+    # the data instead of the shuffle width.
+    parts = max(1, -(-train.count() // USERS_PER_TASK))
+    train = train.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
     model = LogisticRegression(featuresCol="features", labelCol="y", regParam=reg,
-                               elasticNetParam=0.0, maxIter=100).fit(train)
+                               elasticNetParam=0.0, maxIter=30).fit(train)
     scored = model.transform(data)
     p_male = vector_to_array(F.col("probability"))[1]
     return scored.select("user_id", F.col("label").cast("int").alias("label"),
