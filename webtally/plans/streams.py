@@ -11,18 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from webtally.session import new_work_dir
 from webtally.streaming import traffic as T
-from webtally.streaming.common import run_until_done
+from webtally.streaming.common import run_until_done, state_partitions
 
 
 def traffic_report_by_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
     """Six page-view reports per 30-second arrival batch, from the stream."""
-    return T.traffic_report_by_arrival(spark, base_dir, new_work_dir(spark, "traffic"))
+    with state_partitions(spark):
+        return T.traffic_report_by_arrival(spark, base_dir, new_work_dir(spark, "traffic"))
 
 
 def running_pv_by_ip_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running page views per IP kept by the stream's per-batch upserts."""
     work = new_work_dir(spark, "running_pv_by_ip")
-    run_until_done(T.start_running_ip_counts(spark, base_dir, f"{work}/out", f"{work}/ckpt"))
+    with state_partitions(spark):
+        run_until_done(T.start_running_ip_counts(spark, base_dir, f"{work}/out",
+                                                 f"{work}/ckpt"))
     return T.read_running_ip_counts(spark, f"{work}/out")
 
 
@@ -31,8 +34,9 @@ def live_gender_counts_stream(spark: SparkSession, base_dir: str,
     """The dashboard job run as a stream over the stored topic records."""
     from webtally.streaming import live_counts as LC
     work = new_work_dir(spark, "live_gender_counts")
-    q = LC.start_live_counts(spark, base_dir, f"{work}/out", f"{work}/ckpt", length)
-    run_until_done(q)
+    with state_partitions(spark):
+        run_until_done(LC.start_live_counts(spark, base_dir, f"{work}/out", f"{work}/ckpt",
+                                            length))
     LC.flush(spark, f"{work}/out", 1_000_000, length)
     return LC.read_published(spark, f"{work}/out")
 
@@ -42,8 +46,9 @@ def traffic_report_by_log_time_stream(spark: SparkSession, base_dir: str) -> Dat
     from webtally.sources.tables import read_table
     work = new_work_dir(spark, "traffic_log_time")
     engines = read_table(spark, base_dir, "search_engines")
-    run_until_done(T.start_log_time_reports(spark, base_dir, engines, f"{work}/out",
-                                            f"{work}/ckpt"))
+    with state_partitions(spark):
+        run_until_done(T.start_log_time_reports(spark, base_dir, engines, f"{work}/out",
+                                                f"{work}/ckpt"))
     return T.read_log_time_reports(spark, f"{work}/out")
 
 
@@ -53,9 +58,10 @@ def ingest_access_log_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     from webtally.streaming import ingest as IS
     work = new_work_dir(spark, "ingest")
     engines = read_table(spark, base_dir, "search_engines")
-    for q in IS.start_ingest(spark, base_dir, engines, f"{work}/requests",
-                             f"{work}/quarantine", f"{work}/ckpt"):
-        run_until_done(q)
+    with state_partitions(spark):
+        for q in IS.start_ingest(spark, base_dir, engines, f"{work}/requests",
+                                 f"{work}/quarantine", f"{work}/ckpt"):
+            run_until_done(q)
     from webtally.operators.ingest import REQUEST_COLUMNS
     from pyspark.sql import functions as F
     table = spark.read.parquet(f"{work}/requests")
@@ -66,5 +72,6 @@ def dashboard_feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The dashboard series from the result topic read as a stream."""
     from webtally.streaming import feed as FS
     work = new_work_dir(spark, "dashboard_feed")
-    run_until_done(FS.start_feed(spark, base_dir, f"{work}/out", f"{work}/ckpt"))
+    with state_partitions(spark):
+        run_until_done(FS.start_feed(spark, base_dir, f"{work}/out", f"{work}/ckpt"))
     return FS.read_feed(spark, f"{work}/out")

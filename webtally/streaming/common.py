@@ -9,6 +9,7 @@ is an upsert table whose latest version wins.
 
 from __future__ import annotations
 
+import contextlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,3 +58,22 @@ def epoch_log_sink(out_dir: str,
     def sink(batch: DataFrame, epoch: int) -> None:
         write_epoch(transform(batch) if transform else batch, out_dir, epoch)
     return sink
+
+
+@contextlib.contextmanager
+def state_partitions(spark: SparkSession, n: int | None = None):
+    """Run a new stream with ``n`` state partitions (default: the cores).
+
+    A stateful stream fixes its number of state partitions from
+    ``spark.sql.shuffle.partitions`` when its checkpoint is created, and
+    every micro-batch then touches that many state stores.  The session
+    value is set for the duration of the block and restored afterwards;
+    a restart reads the number back from the checkpoint.
+    """
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
