@@ -38,7 +38,10 @@ def user_features(shop: DataFrame) -> DataFrame:
     row holds at most one entry per distinct token, however many rows the
     user has.
     """
-    tokens = F.array(*[F.concat(F.lit(f"{f}:"), F.col(f).cast("string")) for f in FEATURE_FIELDS])
+    # A constant token gives every user at least one feature, so users whose
+    # fields are all empty still get a row (and a prediction).
+    tokens = F.array(F.lit("any"),
+                     *[F.concat(F.lit(f"{f}:"), F.col(f).cast("string")) for f in FEATURE_FIELDS])
     pairs = shop.select("user_id", F.explode(tokens).alias("t")).filter(F.col("t").isNotNull()) \
         .distinct()
     bags = pairs.groupBy("user_id").agg(F.collect_list("t").alias("tokens"))
