@@ -20,6 +20,19 @@ CASES = [
     (weblog.referrer_engine_keyword, weblog.REFERRER_ENGINE_KEYWORD_SQL),
     (weblog.classify_device, weblog.CLASSIFY_DEVICE_SQL),
     (weblog.engine_share_by_device, weblog.ENGINE_SHARE_BY_DEVICE_SQL),
+    (weblog.daily_unique_visitors, weblog.DAILY_UNIQUE_VISITORS_SQL),
+    (weblog.burst_ips, weblog.BURST_IPS_SQL),
+    (weblog.hourly_traffic_rollup, weblog.HOURLY_TRAFFIC_ROLLUP_SQL),
+    (weblog.keyword_trend_hourly, weblog.KEYWORD_TREND_HOURLY_SQL),
+    (weblog.top_keywords_per_engine, weblog.TOP_KEYWORDS_PER_ENGINE_SQL),
+    (weblog.late_file_report, weblog.LATE_FILE_REPORT_SQL),
+    (weblog.duplicate_delivery_report, weblog.DUPLICATE_DELIVERY_REPORT_SQL),
+    (population.tallest_people, population.TALLEST_PEOPLE_SQL),
+    (commerce.user_dimension_upsert, commerce.USER_DIMENSION_UPSERT_SQL),
+    (commerce.conflicting_user_records, commerce.CONFLICTING_USER_RECORDS_SQL),
+    (commerce.top_spenders, commerce.TOP_SPENDERS_SQL),
+    (commerce.orders_by_region_role, commerce.ORDERS_BY_REGION_ROLE_SQL),
+    (commerce.registration_cohort_orders, commerce.REGISTRATION_COHORT_ORDERS_SQL),
     (population.load_population_table, population.LOAD_POPULATION_TABLE_SQL),
     (population.count_by_gender, population.COUNT_BY_GENDER_SQL),
     (population.count_tall_men, population.COUNT_TALL_MEN_SQL),

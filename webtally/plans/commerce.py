@@ -174,3 +174,55 @@ SELECT CASE WHEN regexp_full_match(orderDate, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
        count(*) AS orders, CAST(sum(price) AS BIGINT) AS revenue
 FROM deals GROUP BY ALL
 """
+
+_CURRENT_USERS_SQL = """
+, cur AS (
+  SELECT userId, arg_max(gender, line_id) AS gender, arg_max(age, line_id) AS age,
+         arg_max(registerDate, line_id) AS registerDate, arg_max(role, line_id) AS role,
+         arg_max(region, line_id) AS region, max(line_id) AS line_id, count(*) AS versions,
+         count(DISTINCT concat_ws(chr(1), gender, age, registerDate, role, region)) > 1
+           AS changed
+  FROM "user" GROUP BY userId
+)
+"""
+
+USER_DIMENSION_UPSERT_SQL = _TABLES_SQL + _CURRENT_USERS_SQL + "SELECT * FROM cur"
+
+CONFLICTING_USER_RECORDS_SQL = _TABLES_SQL + """
+SELECT userId, count(*) AS lines,
+       count(DISTINCT concat_ws(chr(1), gender, age, registerDate, role, region)) AS variants,
+       list_sort(list_distinct(list(region))) AS regions
+FROM "user" GROUP BY userId
+HAVING count(DISTINCT concat_ws(chr(1), gender, age, registerDate, role, region)) >= 2
+"""
+
+TOP_SPENDERS_SQL = _TABLES_SQL + """
+, s AS (
+  SELECT userId, count(*) AS orders, CAST(sum(price) AS BIGINT) AS spend
+  FROM deals WHERE userId IN (SELECT userId FROM "user") GROUP BY userId
+)
+SELECT CAST(row_number() OVER (ORDER BY spend DESC, userId) AS INTEGER) AS rank, userId, spend,
+       orders
+FROM s QUALIFY rank <= 50
+"""
+
+ORDERS_BY_REGION_ROLE_SQL = _TABLES_SQL + _CURRENT_USERS_SQL + """
+SELECT cur.region, cur.role, count(*) AS orders, CAST(sum(d.price) AS BIGINT) AS revenue
+FROM deals d JOIN cur ON d.userId = cur.userId
+GROUP BY CUBE (cur.region, cur.role)
+"""
+
+REGISTRATION_COHORT_ORDERS_SQL = _TABLES_SQL + _CURRENT_USERS_SQL + """
+, j AS (
+  SELECT d.userId,
+         CASE WHEN regexp_full_match(cur.registerDate, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+              THEN CAST(year(try_strptime(cur.registerDate, '%Y-%m-%d')) AS INTEGER) END
+           AS reg_year,
+         CASE WHEN regexp_full_match(d.orderDate, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+              THEN CAST(year(try_strptime(d.orderDate, '%Y-%m-%d')) AS INTEGER) END
+           AS order_year
+  FROM deals d JOIN cur ON d.userId = cur.userId
+)
+SELECT reg_year, order_year, count(*) AS orders, count(DISTINCT userId) AS buyers
+FROM j WHERE reg_year IS NOT NULL AND order_year IS NOT NULL GROUP BY ALL
+"""

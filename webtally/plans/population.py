@@ -139,3 +139,9 @@ SELECT count(*) FILTER (WHERE gender = 'M' AND hn > 180) AS men_over_180,
        max(height) FILTER (WHERE gender = 'F') AS max_female_height
 FROM h
 """
+
+TALLEST_PEOPLE_SQL = _POPULATION_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY height DESC, id, line_id) AS INTEGER) AS rank,
+       line_id, id, gender, height
+FROM population QUALIFY rank <= 50
+"""

@@ -114,11 +114,14 @@ def duplicate_delivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) over the landed tables, stating what the
 # reports above return.  Positions in DuckDB lists are 1-based.
-_DISTINCT_FIELDS_SQL = """
+_DISTINCT_FIELDS_SQL = r"""
 WITH d AS (
-  SELECT DISTINCT path, line_no, value FROM access_log
+  SELECT DISTINCT path, line_no, arrived_at, value FROM access_log
 ), f AS (
-  SELECT path, line_no,
+  SELECT path, line_no, arrived_at,
+         try_strptime(regexp_extract(value, '^[^\[]*\[([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}: '
+                                            || '[0-9]{2}: [0-9]{2})\]', 1),
+                      '%Y-%m-%d %H: %M: %S') AS lt,
          split_part(value, ' ', 1) AS ip,
          string_split(string_split(value, '"')[2], ' ')[2] AS page,
          string_split(value, '"')[4] AS referrer,
@@ -128,7 +131,7 @@ WITH d AS (
   SELECT f.*, s.host AS known_host, s.param
   FROM f LEFT JOIN search_engines s ON string_split(f.referrer, '/')[3] = s.host
 ), k AS (
-  SELECT path, line_no, ip, page, referrer, agent,
+  SELECT path, line_no, arrived_at, lt, ip, page, referrer, agent,
          CASE WHEN referrer IS NULL THEN NULL WHEN known_host IS NULL THEN '' ELSE known_host END
            AS engine,
          CASE WHEN referrer IS NULL THEN NULL WHEN known_host IS NULL THEN ''
@@ -195,3 +198,68 @@ SELECT engine,
        count(*) AS total_pv
 FROM k WHERE engine <> '' AND device IS NOT NULL GROUP BY engine
 """
+
+DAILY_UNIQUE_VISITORS_SQL = _DISTINCT_FIELDS_SQL + """
+SELECT CAST(lt AS DATE) AS day, page, count(*) AS pv, count(DISTINCT ip) AS uv
+FROM k WHERE lt IS NOT NULL AND page IS NOT NULL GROUP BY ALL
+"""
+
+BURST_IPS_SQL = _DISTINCT_FIELDS_SQL + """
+SELECT ip, date_trunc('minute', lt) AS minute, count(*) AS pv
+FROM k WHERE lt IS NOT NULL GROUP BY ALL HAVING count(*) > 60
+"""
+
+HOURLY_TRAFFIC_ROLLUP_SQL = _DISTINCT_FIELDS_SQL + """
+SELECT * FROM (
+  SELECT hour, device, engine, count(*) AS pv
+  FROM (SELECT date_trunc('hour', lt) AS hour, device, coalesce(engine, '') AS engine
+        FROM k WHERE lt IS NOT NULL AND device IS NOT NULL)
+  GROUP BY ROLLUP (hour, device, engine)
+) WHERE hour IS NOT NULL
+"""
+
+KEYWORD_TREND_HOURLY_SQL = _DISTINCT_FIELDS_SQL + """
+, h AS (
+  SELECT keyword, date_trunc('hour', lt) AS hour, count(*) AS pv
+  FROM k WHERE lt IS NOT NULL AND keyword <> '' GROUP BY ALL
+)
+SELECT a.keyword, a.hour, a.pv, coalesce(b.pv, 0) AS prev_pv, a.pv - coalesce(b.pv, 0) AS change
+FROM h a LEFT JOIN h b ON a.keyword = b.keyword AND b.hour = a.hour - INTERVAL 1 HOUR
+"""
+
+TOP_KEYWORDS_PER_ENGINE_SQL = _DISTINCT_FIELDS_SQL + """
+SELECT engine, CAST(row_number() OVER (PARTITION BY engine ORDER BY pv DESC, keyword)
+                    AS INTEGER) AS rank, keyword, pv
+FROM (SELECT engine, keyword, count(*) AS pv FROM k
+      WHERE engine <> '' AND keyword <> '' GROUP BY ALL)
+QUALIFY rank <= 10
+"""
+
+LATE_FILE_REPORT_SQL = _DISTINCT_FIELDS_SQL + """
+SELECT path, count(DISTINCT line_no) AS lines, max(lt) AS max_log_time,
+       max(arrived_at) AS arrived_at,
+       CAST(floor((epoch_us(max(arrived_at)) - epoch_us(max(lt))) / 1000000) AS BIGINT)
+         AS lateness_s,
+       floor((epoch_us(max(arrived_at)) - epoch_us(max(lt))) / 1000000) > 600 AS is_late
+FROM k GROUP BY path
+"""
+
+DUPLICATE_DELIVERY_REPORT_SQL = r"""
+WITH pl AS (
+  SELECT path, line_no, count(*) AS n, any_value(value) AS value FROM access_log
+  GROUP BY path, line_no
+), pp AS (
+  SELECT path, max(n) AS copies FROM pl WHERE NOT ends_with(path, '.retry.log') GROUP BY path
+), r AS (
+  SELECT regexp_replace(path, '\.retry\.log$', '.log') AS orig, path AS retry_path, line_no,
+         value AS rv
+  FROM pl WHERE ends_with(path, '.retry.log')
+), rel AS (
+  SELECT r.orig, r.retry_path,
+         CAST(sum(CASE WHEN o.value = r.rv THEN 1 ELSE 0 END) AS BIGINT) AS relanded_lines
+  FROM r LEFT JOIN pl o ON o.path = r.orig AND o.line_no = r.line_no GROUP BY ALL
+)
+SELECT pp.path, pp.copies, rel.retry_path, rel.relanded_lines
+FROM pp LEFT JOIN rel ON pp.path = rel.orig
+WHERE pp.copies > 1 OR rel.retry_path IS NOT NULL
+"""
