@@ -77,3 +77,13 @@ def test_region_role_cube_and_orphans(spark):
     assert cube == {("G1", "R1"): (1, 10), ("G1", "R2"): (1, 30), ("G1", None): (2, 40),
                     (None, "R1"): (1, 10), (None, "R2"): (1, 30), (None, None): (2, 40)}
     assert [r.orderId for r in C.orphan_deals(u, d).collect()] == ["c"]
+
+
+def test_report_lines(spark):
+    stats = spark.createDataFrame([("10", 30, 10, 20.0)],
+                                  "userId string, max_price int, min_price int, avg_price double")
+    assert C.price_stats_lines(stats).first().line == \
+        "userId: 10, maxPrice: 30, minPrice: 10, averPrice: 20.0"
+    from webtally.operators.population import person_lines
+    people = spark.createDataFrame([("1", "M", None)], "id string, gender string, height string")
+    assert person_lines(people).first().line == "1, M, null"

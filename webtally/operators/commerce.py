@@ -202,3 +202,10 @@ def user_deal_statistics(users: DataFrame, deals: DataFrame, buyers_year: str =
         F.min(F.when(chosen, F.col("mn"))).alias("user10_min"),
         (F.sum(F.when(chosen, F.col("s") * F.col("copies")))
          / F.sum(F.when(chosen, F.col("n") * F.col("copies")))).alias("user10_avg"))
+
+
+def price_stats_lines(stats: DataFrame) -> DataFrame:
+    """The job's printed lines for one user's price statistics."""
+    return stats.select(F.format_string(
+        "userId: %s, maxPrice: %s, minPrice: %s, averPrice: %s", F.col("userId"),
+        F.col("max_price"), F.col("min_price"), F.col("avg_price")).alias("line"))

@@ -84,3 +84,9 @@ def population_summary(people: DataFrame) -> DataFrame:
 def delimited_lines(df: DataFrame, columns: list[str], delimiter: str = " ") -> DataFrame:
     """Rows as delimiter-joined text lines, the loaders' input format."""
     return df.select(F.concat_ws(delimiter, *[F.col(c) for c in columns]).alias("line"))
+
+
+def person_lines(people: DataFrame) -> DataFrame:
+    """People as the job prints them: ``id, gender, height`` (NULL as null)."""
+    return people.select(F.format_string("%s, %s, %s", F.col("id"), F.col("gender"),
+                                         F.col("height")).alias("line"))

@@ -40,6 +40,15 @@ def deal_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_deals(spark, base_dir).quarantine
 
 
+def cached_tables(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Both loaded tables kept in memory (spilling to disk), for sessions that
+    query them repeatedly; the first action fills the cache."""
+    from pyspark import StorageLevel
+    users = load_user_table(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    deals = load_deal_table(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    return users, deals
+
+
 def _both(spark, base_dir):
     return load_user_table(spark, base_dir), load_deal_table(spark, base_dir)
 
