@@ -132,20 +132,27 @@ def _with_zeros(counts: DataFrame, step: int, lo: int | None = None,
 
 
 def _zero_payloads(counts: DataFrame, step: int, size: int, lo: int | None = None,
-                   hi: int | None = None) -> DataFrame:
+                   hi: int | None = None, spans: DataFrame | None = None) -> DataFrame:
     """One payload per window with zero retention, built block by block.
 
-    Blocks are aligned to the span's first window, so every code's block k
-    covers the same windows; per block the codes present (with their first
-    window and count map) are gathered into one small row, and each window's
-    payload lists the codes seen by then.
+    ``spans`` gives each code's first and last window in epoch seconds
+    (columns code, first, last; a NULL code marks windows of records without
+    codes); it defaults to the spans found in ``counts``.  When it is given,
+    ``counts`` need only hold the windows in [lo, hi].  Blocks are aligned to
+    the span's first window, so every code's block k covers the same windows;
+    per block the codes present (with their first window and count map) are
+    gathered into one small row, and each window's payload lists the codes
+    seen by then.
     """
     block = step * SPINE_BLOCK
-    g_first = F.min("f").over(Window.partitionBy())
-    spans = counts.groupBy("code").agg(F.min(F.unix_seconds("window_start")).alias("f"),
-                                       F.max(F.unix_seconds("window_start")).alias("last"))
+    if spans is None:
+        spans = counts.groupBy("code").agg(
+            F.min(F.unix_seconds("window_start")).alias("first"),
+            F.max(F.unix_seconds("window_start")).alias("last"))
+    spans = spans.select("code", F.col("first").alias("f"), F.col("last").alias("last"))
     spans = spans.withColumn("e", F.max("last").over(Window.partitionBy())) \
-        .filter(F.col("code").isNotNull()).withColumn("g", g_first)
+        .filter(F.col("code").isNotNull())
+    spans = spans.withColumn("g", F.min("f").over(Window.partitionBy()))
     spans = spans.withColumn("lo", F.greatest(F.col("f"), F.lit(lo)) if lo is not None
                              else F.col("f"))
     if hi is not None:

@@ -19,14 +19,19 @@ from pyspark.sql import functions as F
 from webtally.operators import counts as C
 from webtally.session import path_exists
 from webtally.sources.tables import stream_table
-from webtally.streaming.common import read_epochs, read_latest, write_epoch
+from webtally.streaming.common import epoch_path, read_epochs, write_epoch
 
 COUNT_SCHEMA = "window_start timestamp, code string, count bigint"
+SPAN_SCHEMA = "code string, first bigint, last bigint"
+PROGRESS_SCHEMA = "published_until bigint"
 PAYLOAD_SCHEMA = "window_start timestamp, window_end timestamp, payload string"
+# Counts are filed by hour of their window, so a publish reads only the hours
+# it publishes.
+HOUR = 3600
 
 
-def _dirs(out_dir: str) -> tuple[str, str]:
-    return f"{out_dir}/counts", f"{out_dir}/published"
+def _dirs(out_dir: str) -> dict[str, str]:
+    return {k: f"{out_dir}/{k}" for k in ("counts", "spans", "progress", "published")}
 
 
 def window_code_counts(msgs: DataFrame, length: str, lateness: str) -> DataFrame:
@@ -38,19 +43,47 @@ def window_code_counts(msgs: DataFrame, length: str, lateness: str) -> DataFrame
             .select(F.col("w.start").alias("window_start"), "code", "count"))
 
 
+def _spans(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each code's first and last window so far: a small table."""
+    return read_epochs(spark, _dirs(out_dir)["spans"], SPAN_SCHEMA).groupBy("code").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"))
+
+
+def _published_until(spark: SparkSession, out_dir: str):
+    d = _dirs(out_dir)["progress"]
+    if not path_exists(spark, d):
+        return None
+    return read_epochs(spark, d, PROGRESS_SCHEMA).agg(F.max("published_until")).first()[0]
+
+
 def publish(spark: SparkSession, out_dir: str, epoch: int, length: str,
             until_seconds: int | None) -> None:
     """Publish payloads of windows after the last published one, up to and
-    including the window starting at ``until_seconds`` (all when None)."""
-    counts_dir, pub_dir = _dirs(out_dir)
-    counts = read_latest(spark, counts_dir, COUNT_SCHEMA, ["window_start", "code"])
-    last = None
-    if path_exists(spark, pub_dir):
-        last = read_epochs(spark, pub_dir, PAYLOAD_SCHEMA).agg(
-            F.max(F.unix_seconds("window_start"))).first()[0]
+    including the window starting at ``until_seconds`` (all when None).
+
+    Only the hours being published are read from the count log; the code
+    spans come from their own small log.
+    """
+    dirs = _dirs(out_dir)
     step = C._seconds(length)
+    spans = _spans(spark, out_dir).cache()
+    bounds = spans.agg(F.min(F.when(F.col("code").isNotNull(), F.col("first"))).alias("f"),
+                       F.max("last").alias("e")).first()
+    last = _published_until(spark, out_dir)
     lo = None if last is None else last + step
-    write_epoch(C._zero_payloads(counts, step, step, lo, until_seconds), pub_dir, epoch)
+    hi = bounds["e"] if until_seconds is None else until_seconds
+    if bounds["f"] is None or hi is None or hi < bounds["f"] or (lo is not None and lo > hi):
+        spans.unpersist()
+        return
+    rows = read_epochs(spark, dirs["counts"], COUNT_SCHEMA + ", hour_id bigint")
+    hour_lo = (lo if lo is not None else bounds["f"]) // HOUR
+    rows = rows.filter((F.col("hour_id") >= hour_lo) & (F.col("hour_id") <= hi // HOUR))
+    latest = rows.groupBy("window_start", "code").agg(
+        F.max_by(F.col("count"), F.col("epoch")).alias("count"))
+    payloads = C._zero_payloads(latest, step, step, lo, hi, spans)
+    write_epoch(payloads, dirs["published"], epoch)
+    write_epoch(spark.createDataFrame([(int(hi),)], PROGRESS_SCHEMA), dirs["progress"], epoch)
+    spans.unpersist()
 
 
 def start_live_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
@@ -59,12 +92,16 @@ def start_live_counts(spark: SparkSession, source_dir: str, out_dir: str, checkp
     msgs = stream_table(spark, source_dir, "gender_msgs", max_files_per_trigger)
     counts = window_code_counts(msgs, length, lateness)
     late_s = C._seconds(lateness)
-    counts_dir, _ = _dirs(out_dir)
+    dirs = _dirs(out_dir)
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch, counts_dir, epoch)
-        newest = read_epochs(spark, counts_dir, COUNT_SCHEMA).agg(
-            F.max(F.unix_seconds("window_start"))).first()[0]
+        secs = F.unix_seconds("window_start")
+        batch.withColumn("hour_id", F.floor(secs / HOUR)).write.mode("overwrite") \
+            .partitionBy("hour_id").parquet(epoch_path(dirs["counts"], epoch))
+        write_epoch(batch.groupBy("code").agg(F.min(secs).alias("first"),
+                                              F.max(secs).alias("last")),
+                    dirs["spans"], epoch)
+        newest = _spans(spark, out_dir).agg(F.max("last")).first()[0]
         if newest is not None:
             publish(spark, out_dir, epoch, length, newest - late_s)
 
@@ -82,8 +119,7 @@ def flush(spark: SparkSession, out_dir: str, epoch: int, length: str = "1 second
 
 def read_published(spark: SparkSession, out_dir: str) -> DataFrame:
     """Published payloads, one row per window (a repeated publish counts once)."""
-    _, pub_dir = _dirs(out_dir)
-    return read_epochs(spark, pub_dir, PAYLOAD_SCHEMA).select(
+    return read_epochs(spark, _dirs(out_dir)["published"], PAYLOAD_SCHEMA).select(
         "window_start", "window_end", "payload").distinct()
 
 
