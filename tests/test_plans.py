@@ -10,7 +10,8 @@ from webtally.plans import commerce, counts, dashboard, people, population, shop
 
 MODULES = [weblog, population, people, commerce, counts, dashboard, shop]
 SKIP = {"load_population", "load_users", "load_deals", "load_json_people", "load_shop",
-        "export_delimited_text", "people_json_to_parquet", "gender_from_shopping"}
+        "export_delimited_text", "people_json_to_parquet", "gender_from_shopping",
+        "cached_tables"}
 QUERIES = [(m.__name__.rsplit(".", 1)[1], name, fn) for m in MODULES
            for name, fn in inspect.getmembers(m, inspect.isfunction)
            if fn.__module__ == m.__name__ and not name.startswith("_") and name not in SKIP]
