@@ -81,9 +81,10 @@ def _covered(places: str) -> Column:
         F.greatest(done.reach, p.end).alias("reach")), lambda done: done.n)
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def contamination(docs: DataFrame, benchmark: DataFrame, *columns: str) -> DataFrame:
     """Each row of ``docs`` as ``doc``, with what its text shares with ``benchmark``.
 
+    ``doc`` holds all columns, or those named.
     ``n_hit`` counts its words inside any run of ``SPAN`` words of an item (or inside
     a whole shorter item); ``items`` lists those items' ids as sorted texts.  Null,
     empty and wordless texts share nothing, items with null ids count for ``n_hit``
@@ -95,7 +96,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                              F.least(F.size(words(F.col("text"))), F.lit(SPAN)).alias("length"))
     # At most SPAN different lengths.
     lengths = [r.length for r in sized.filter("length > 0").select("length").distinct().collect()]
-    counted = docs.select(F.struct("*").alias("doc"), key.alias("key"),
+    counted = docs.select(F.struct(*columns or "*").alias("doc"), key.alias("key"),
                           F.size(words(F.coalesce("text", F.lit("")))).cast("long").alias("n_words"))
     if not lengths:
         return counted.select("doc", "n_words", F.lit(0).cast("long").alias("n_hit"),

@@ -210,3 +210,17 @@ def _links(docs: DataFrame, classes: DataFrame, near: DataFrame, threshold: floa
             .select("component", "low", "high", "class", "block", "n", "runs")
             .groupBy("component", "low", "high")
             .applyInArrow(_compare(threshold), "class long, texts long, docs long, label long"))
+
+
+def one_per_group(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates, the smallest doc_id's.
+
+    All texts without words stay.  Rows that repeat both id and text count once.
+    """
+    kept = written(near_duplicates(docs, threshold).filter("keep").groupBy("doc_id", "mark").count(), "kept_documents")
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("mark"))
+    match = rows.doc_id.eqNullSafe(kept.doc_id) & (rows.mark == kept.mark)
+    rows = rows.join(kept, match, "left_semi")
+    if kept.filter("count > 1").limit(1).count():
+        rows = rows.dropDuplicates(["doc_id", "mark"])
+    return rows.select("doc.*")
