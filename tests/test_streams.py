@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from webtally.operators import counts as C
 from webtally.operators import dashboard as D
 from webtally.operators import ingest as I
@@ -12,7 +14,8 @@ from webtally.operators import weblog as W
 from webtally.plans import streams
 from webtally.sources.tables import read_table
 from webtally.streaming import live_counts as LC
-from webtally.streaming.common import run_until_done
+from webtally.streaming import traffic as T
+from webtally.streaming.common import run_until_done, state_partitions
 
 
 def same(a, b):
@@ -73,3 +76,38 @@ def test_live_counts_stream_restart(spark, tmp_dir):
     got = LC.read_published(spark, out)
     assert same(got, want)
     assert got.count() == 43
+
+
+def test_lines_read_out_of_arrival_order_all_count(spark, sf0001, tmp_dir):
+    """Four files of lines, cut by path and read one per batch: arrivals go back and forth."""
+    lines = read_table(spark, sf0001, "access_log")
+    engines = read_table(spark, sf0001, "search_engines")
+    landing = f"{tmp_dir}/landing"
+    for part in range(4):
+        (lines.filter(F.pmod(F.hash("path"), F.lit(4)) == part).coalesce(1)
+         .write.mode("append").parquet(f"{landing}/access_log.parquet"))
+    with state_partitions(spark, 2):
+        run_until_done(T.start_traffic_reports(spark, landing, engines, f"{tmp_dir}/a", f"{tmp_dir}/ca", max_files_per_trigger=1))
+        run_until_done(T.start_running_ip_counts(spark, landing, f"{tmp_dir}/b", f"{tmp_dir}/cb", max_files_per_trigger=1))
+    assert same(T.read_traffic_reports(spark, f"{tmp_dir}/a"), W.traffic_by_arrival(lines, engines))
+    assert same(T.read_running_ip_counts(spark, f"{tmp_dir}/b").select("ip", "pv"), W.page_views_by_ip(lines))
+
+
+def test_retried_publish_and_a_record_at_the_edge_of_lateness(spark, tmp_dir):
+    t0 = dt.datetime(2024, 5, 6, 10, 0, 0, tzinfo=dt.timezone.utc)
+    schema = "topic string, partition int, offset long, timestamp timestamp, key binary, value binary"
+
+    def landed(seconds: float, offset: int):
+        row = ("gender", 0, offset, t0 + dt.timedelta(seconds=seconds), None, bytearray(b"1"))
+        return spark.createDataFrame([row], schema)
+
+    landing, out, ckpt = (os.path.join(tmp_dir, d) for d in ("landing", "out", "ckpt"))
+    rows = None
+    for offset, seconds in enumerate((0.0, 10.9, 1.1)):  # the last is 9.8 s late, of 10 s allowed
+        new = landed(seconds, offset)
+        rows = new if rows is None else rows.union(new)
+        new.write.mode("append").parquet(f"{landing}/gender_msgs.parquet")
+        run_until_done(LC.start_live_counts(spark, landing, out, ckpt, lateness="10 seconds"))
+    LC.publish(spark, out, 10_000, "1 second", None)
+    LC.publish(spark, out, 10_000, "1 second", None)  # the same epoch, retried
+    assert same(LC.read_published(spark, out), C.window_payloads(C.counts_with_zeros(rows)))

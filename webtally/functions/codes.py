@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from webtally.functions.text import decode_utf8, split_dropping_trailing
+from webtally.functions.text import decode_utf8, parse_json, split_dropping_trailing
 
 FEMALE = "0"
 MALE = "1"
@@ -46,7 +46,7 @@ def payload_objects(text: Column) -> Column:
 
     NULL unless the text is a JSON array whose every element is an object.
     """
-    arr = F.try_variant_get(F.try_parse_json(text), "$", "array<variant>")
+    arr = F.try_variant_get(parse_json(text), "$", "array<variant>")
     maps = F.transform(arr, lambda x: F.try_variant_get(x, "$", "map<string,variant>"))
     all_objects = F.forall(maps, lambda m: m.isNotNull())
     return F.when(all_objects, maps)
@@ -81,7 +81,7 @@ def decode_counts(objects: Column) -> Column:
 
 def audit_status(text: Column) -> Column:
     """The first defect of a result payload, or 'ok'."""
-    parsed = F.try_parse_json(text)
+    parsed = parse_json(text)
     objects = payload_objects(text)
     values = F.flatten(F.transform(objects, lambda m: F.map_values(m)))
     keys = F.flatten(F.transform(objects, lambda m: F.map_keys(m)))

@@ -8,9 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign followed by decimal digits: the only integer text accepted.
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 # Decimal notation: digits with an optional fraction, or a bare fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Characters U+0000..U+0020, the set a JVM String.trim() removes.
 CONTROL_AND_SPACE = "".join(chr(c) for c in range(0x21))
 
@@ -28,7 +28,7 @@ def split_dropping_trailing(c, delimiter: str) -> Column:
     """
     c = _col(c)
     d = re.escape(delimiter)
-    stripped = F.regexp_replace(c, f"({d})+$", "")
+    stripped = F.regexp_replace(c, rf"({d})+\z", "")
     return (F.when(c.isNull(), F.lit(None))
             .when(c == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
@@ -42,7 +42,7 @@ def piece(arr: Column, index: int) -> Column:
 
 def strip_whitespace(c) -> Column:
     """Remove white space (spaces, tabs, CR, LF ...) from both ends."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.regexp_replace(_col(c), r"^\s+|\s+\z", "")
 
 
 def trim_controls(c) -> Column:
@@ -68,6 +68,18 @@ def parse_bigint(c, trim: bool = False) -> Column:
     return F.when(t.rlike(INT_PATTERN), t.try_cast("bigint"))
 
 
+def parse_json(c) -> Column:
+    """A text that is one JSON value and nothing else as a VARIANT, else NULL.
+
+    Spark's parser stops after the first value.  Text behind it cannot be valid both
+    inside an array and inside an object.
+    """
+    c = _col(c)
+    alone = (F.try_parse_json(F.concat(F.lit("["), c, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), c, F.lit("}"))).isNotNull())
+    return F.when(alone, F.try_parse_json(c))
+
+
 def decode_utf8(c) -> Column:
     """Bytes decoded as UTF-8, each invalid sequence replaced by U+FFFD."""
     return F.make_valid_utf8(_col(c).cast("string"))
@@ -80,7 +92,7 @@ def ymd_date(c, separator: str = "-") -> Column:
     """
     c = _col(c)
     s = re.escape(separator)
-    m = F.regexp_extract(c, rf"^([0-9]{{4}}){s}([0-9]{{1,2}}){s}([0-9]{{1,2}})$", 0)
+    m = F.regexp_extract(c, rf"^([0-9]{{4}}){s}([0-9]{{1,2}}){s}([0-9]{{1,2}})\z", 0)
     parts = F.split(c, s)
     return F.when(m != "", F.try_make_timestamp_ntz(
         parts[0].cast("int"), parts[1].cast("int"), parts[2].cast("int"),

@@ -21,7 +21,7 @@ REQUEST_COLUMNS = ["path", "line_no", "arrived_at", "log_time", "log_date", "ip"
 
 
 def _clean(value: Column) -> Column:
-    return F.regexp_replace(value, "\r$", "")
+    return F.regexp_replace(value, r"\r\z", "")
 
 
 def reject_reason(value: Column) -> Column:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webtally.functions.text import (parse_bigint, parse_int, piece,
+from webtally.functions.text import (parse_bigint, parse_int, parse_json, piece,
                                      split_dropping_trailing, trim_controls)
 
 
@@ -118,7 +118,7 @@ def load_people_json(lines: DataFrame) -> Loaded:
     has the expected JSON type (an integer age, a string name or city, an
     array of strings for tags); otherwise it is NULL.
     """
-    v = F.try_parse_json(F.col("value"))
+    v = parse_json("value")
     parsed = lines.select("line_id", "value", v.alias("__v"))
     is_obj = F.coalesce(F.schema_of_variant("__v").startswith("OBJECT"), F.lit(False))
 
@@ -144,7 +144,7 @@ def json_key_types(lines: DataFrame) -> DataFrame:
     Keys and value kinds are exploded from the parsed VARIANT and combined
     per key with a distributed aggregation.
     """
-    v = F.try_parse_json(F.col("value"))
+    v = parse_json("value")
     objs = lines.select(v.alias("__v")).filter(
         F.coalesce(F.schema_of_variant("__v").startswith("OBJECT"), F.lit(False)))
     fields = F.try_variant_get(F.col("__v"), "$", "map<string,variant>")
@@ -163,16 +163,18 @@ def json_key_types(lines: DataFrame) -> DataFrame:
     return agg.select("name", type_.alias("type"), F.lit(True).alias("nullable"))
 
 
-CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,"]*)'
+# A field after its comma; possessive quantifiers keep long quoted fields off the stack.
+CSV_FIELD = r',("(?:[^"]++|"")*+"[^,]*|[^,]*)'
+CSV_QUOTED = r'(?s)^"((?:[^"]++|"")*+)"(.*)\z'
 
 
 def csv_fields(line: Column) -> Column:
     """The fields of one CSV record: comma-separated, '"' quotes, "" escapes."""
-    raw = F.regexp_extract_all(line, F.lit(CSV_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), 1)
+
     def unquote(f: Column) -> Column:
-        quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-        inner = F.substring(f, F.lit(2), F.length(f) - 2)
-        return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
+        inner = F.replace(F.regexp_extract(f, CSV_QUOTED, 1), F.lit('""'), F.lit('"'))
+        return F.when(f.rlike(CSV_QUOTED), F.concat(inner, F.regexp_extract(f, CSV_QUOTED, 2))).otherwise(f)
 
     return F.transform(raw, unquote)
 

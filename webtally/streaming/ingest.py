@@ -17,25 +17,25 @@ from webtally.operators.weblog import LINE_KEY
 from webtally.sources.tables import stream_table
 
 
-def _checked(spark: SparkSession, source_dir: str, delay: str) -> DataFrame:
+def _checked(spark: SparkSession, source_dir: str) -> DataFrame:
     lines = stream_table(spark, source_dir, "access_log")
-    d = lines.withWatermark("arrived_at", delay).dropDuplicatesWithinWatermark(LINE_KEY)
+    d = lines.dropDuplicates(LINE_KEY)
     return d.withColumn("reason", I.reject_reason(F.col("value")))
 
 
 def start_ingest(spark: SparkSession, source_dir: str, engines: DataFrame, table_dir: str,
-                 quarantine_dir: str, checkpoint_dir: str, delay: str = "10 minutes",
+                 quarantine_dir: str, checkpoint_dir: str,
                  available_now: bool = True):
     """Start both ingestion streams; returns (requests query, quarantine query)."""
     def trig(w):
         return w.trigger(availableNow=True) if available_now else \
             w.trigger(processingTime="30 seconds")
 
-    good = I.requests(_checked(spark, source_dir, delay), engines)
+    good = I.requests(_checked(spark, source_dir), engines)
     q1 = trig(good.writeStream.format("parquet").partitionBy("log_date")
               .option("checkpointLocation", f"{checkpoint_dir}/requests")
               .option("path", table_dir)).start()
-    bad = I.quarantined(_checked(spark, source_dir, delay))
+    bad = I.quarantined(_checked(spark, source_dir))
     q2 = trig(bad.writeStream.format("parquet")
               .option("checkpointLocation", f"{checkpoint_dir}/quarantine")
               .option("path", quarantine_dir)).start()

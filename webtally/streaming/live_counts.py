@@ -40,13 +40,15 @@ def window_code_counts(msgs: DataFrame, length: str, lateness: str) -> DataFrame
 
 def publish(spark: SparkSession, out_dir: str, epoch: int, length: str,
             until_seconds: int | None) -> None:
-    """Publish payloads of windows after the last published one, up to and
-    including the window starting at ``until_seconds`` (all when None)."""
+    """Publish payloads of windows after the last one of earlier epochs, up to and
+    including the window starting at ``until_seconds`` (all when None).
+
+    A retried epoch thus publishes the same windows again, over its first attempt."""
     counts_dir, pub_dir = _dirs(out_dir)
     counts = read_latest(spark, counts_dir, COUNT_SCHEMA, ["window_start", "code"])
     last = None
     if path_exists(spark, pub_dir):
-        last = read_epochs(spark, pub_dir, PAYLOAD_SCHEMA).agg(
+        last = read_epochs(spark, pub_dir, PAYLOAD_SCHEMA).filter(F.col("epoch") < epoch).agg(
             F.max(F.unix_seconds("window_start"))).first()[0]
     step = C._seconds(length)
     lo = None if last is None else last + step
@@ -66,7 +68,8 @@ def start_live_counts(spark: SparkSession, source_dir: str, out_dir: str, checkp
         newest = read_epochs(spark, counts_dir, COUNT_SCHEMA).agg(
             F.max(F.unix_seconds("window_start"))).first()[0]
         if newest is not None:
-            publish(spark, out_dir, epoch, length, newest - late_s)
+            # A window is complete once its end is as old as the lateness allows.
+            publish(spark, out_dir, epoch, length, newest - late_s - C._seconds(length))
 
     writer = (counts.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_dir).foreachBatch(on_batch))

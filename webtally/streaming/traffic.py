@@ -1,7 +1,7 @@
 """The log job as a stream: landed files read once, reports per arrival batch.
 
-Lines are de-duplicated on ``(path, line_no)`` within a watermark on the
-arrival time (copies of a file land together), parsed once, fanned out to
+Lines are de-duplicated on ``(path, line_no)`` over the stream's whole history,
+so no line is lost however late or out of order its file is read.  They are parsed once, fanned out to
 their (report, item) pairs and counted per 30-second arrival batch.  The
 streaming aggregation runs in update mode; every micro-batch writes the
 changed counts to its own epoch folder, so the final table is the latest
@@ -23,14 +23,14 @@ REPORT_KEYS = ["batch_start", "report", "item"]
 IP_SCHEMA = "ip string, pv bigint, last_arrival timestamp"
 
 
-def _deduped(lines: DataFrame, delay: str) -> DataFrame:
-    return lines.withWatermark("arrived_at", delay).dropDuplicatesWithinWatermark(W.LINE_KEY)
+def _deduped(lines: DataFrame) -> DataFrame:
+    """First deliveries; the keys of all lines seen stay in the state store."""
+    return lines.dropDuplicates(W.LINE_KEY)
 
 
-def arrival_reports(lines: DataFrame, engines: DataFrame, seconds: int = 30,
-                    delay: str = "10 minutes") -> DataFrame:
+def arrival_reports(lines: DataFrame, engines: DataFrame, seconds: int = 30) -> DataFrame:
     """Streaming counts of the six reports per arrival batch."""
-    fields = W.parse_fields(_deduped(lines, delay), engines, keep=("arrived_at",))
+    fields = W.parse_fields(_deduped(lines), engines, keep=("arrived_at",))
     exploded = fields.select("arrived_at", F.explode(W.report_items(fields)).alias("ri"))
     win = F.window("arrived_at", f"{seconds} seconds")
     return (exploded.groupBy(win.alias("w"), F.col("ri.report").alias("report"),
@@ -43,14 +43,13 @@ LOG_TIME_SCHEMA = "window_start timestamp, report string, item string, pv bigint
 LOG_TIME_KEYS = ["window_start", "report", "item"]
 
 
-def log_time_reports(lines: DataFrame, engines: DataFrame, seconds: int = 30,
-                     delay: str = "10 minutes") -> DataFrame:
+def log_time_reports(lines: DataFrame, engines: DataFrame, seconds: int = 30) -> DataFrame:
     """Streaming counts of the six reports per window of log time.
 
     Late files still count in the windows of their log times: the count
     state is kept without an event-time watermark, so nothing is dropped.
     """
-    d = _deduped(lines, delay)
+    d = _deduped(lines)
     timed = d.withColumn("log_time", W.L.log_time(F.col("value"))) \
         .filter(F.col("log_time").isNotNull())
     fields = W.parse_fields(timed, engines, keep=("log_time",))
@@ -102,9 +101,9 @@ def traffic_report_by_arrival(spark: SparkSession, base_dir: str, work_dir: str)
     return read_traffic_reports(spark, f"{work_dir}/out")
 
 
-def running_ip_counts(lines: DataFrame, delay: str = "10 minutes") -> DataFrame:
+def running_ip_counts(lines: DataFrame) -> DataFrame:
     """Streaming running page views and latest arrival per client IP."""
-    d = _deduped(lines, delay)
+    d = _deduped(lines)
     return d.groupBy(W.L.client_ip(F.col("value")).alias("ip")).agg(
         F.count(F.lit(1)).alias("pv"), F.max("arrived_at").alias("last_arrival"))
 
