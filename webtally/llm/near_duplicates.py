@@ -137,7 +137,6 @@ def _compare(threshold: float):
         while before is None or (label != before).any():
             before = label
             label = np.minimum(label, np.where(linked, label[None, :], len(classes)).min(1))
-        order = np.argsort(classes)
         names = np.full(len(classes), np.iinfo(np.int64).max)
         np.minimum.at(names, label, classes)
         return pa.table({"class": classes, "texts": linked.sum(1), "docs": linked @ copies, "label": names[label]})
