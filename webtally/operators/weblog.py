@@ -12,7 +12,7 @@ and task even when one client sends a large share of all lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from webtally.functions import logline as L
@@ -243,13 +243,14 @@ def heavy_hitter_ips(lines: DataFrame, share: float = 0.01) -> DataFrame:
     """IPs sending at least ``share`` of a day's page views, per UTC day.
 
     Counts per (day, ip) are exact (partial aggregation bounds the shuffle);
-    the day totals are a one-row-per-day table joined back on the day.
+    the day totals have one row per day, so they go to every task and no day
+    is joined in one place.
     """
     base = timed_lines(lines, L.client_ip(F.col("value")).alias("ip"))
     per_ip = base.select(L.utc_date(F.col("log_time")).alias("day"), "ip") \
         .groupBy("day", "ip").agg(F.count(F.lit(1)).alias("c"))
     totals = per_ip.groupBy("day").agg(F.sum("c").alias("n"))
-    return (per_ip.join(totals, "day")
+    return (per_ip.join(F.broadcast(totals), "day")
             .filter(F.col("c") >= F.lit(share) * F.col("n"))
             .select("day", "ip", F.col("c").cast("double").alias("pv_estimate")))
 
@@ -318,6 +319,57 @@ def late_file_report(lines: DataFrame, late_after_s: int = 600) -> DataFrame:
             .select("path", "lines", "max_log_time", "arrived_at", "lateness_s", "is_late"))
 
 
+WATERMARK_DELAYS = (0, 60, 300, 600, 1800, 3600, 7200, 21600)
+
+
+def watermark_fit(lines: DataFrame, delays: tuple[int, ...] = WATERMARK_DELAYS) -> DataFrame:
+    """The share of lines that a stream on log time would drop, per watermark delay.
+
+    A line is dropped if its log time is more than the delay before the newest
+    log time that arrived earlier.  That maximum runs inside each hour of arrival
+    and over one row per hour, so no task orders all arrivals.
+    """
+    base = lines.select(*LINE_KEY, "arrived_at", L.log_time(F.col("value")).alias("log_time"))
+    counts = distinct_lines(base.filter(F.col("log_time").isNotNull())) \
+        .groupBy("arrived_at", "log_time").agg(F.count(F.lit(1)).alias("n"))
+    moments = counts.filter(F.col("arrived_at").isNotNull()).groupBy("arrived_at") \
+        .agg(F.max("log_time").alias("newest")) \
+        .withColumn("hour", L.floor_time(F.col("arrived_at"), 3600))
+
+    def before(*order: str, within: tuple[str, ...] = ()) -> Column:
+        return F.max("newest").over(Window.partitionBy(*within).orderBy(*order)
+                                    .rowsBetween(Window.unboundedPreceding, -1))
+
+    hours = moments.groupBy("hour").agg(F.max("newest").alias("newest")) \
+        .select("hour", before("hour").alias("earlier_hours"))
+    seen = moments.withColumn("same_hour", before("arrived_at", within=("hour",))) \
+        .join(hours, "hour").select("arrived_at",
+                                    F.greatest("same_hour", "earlier_hours").alias("newest"))
+    behind = F.unix_micros("newest") - F.unix_micros("log_time")
+    dropped = [F.coalesce(F.sum(F.when(behind > d * 1_000_000, F.col("n"))), F.lit(0))
+               for d in delays]
+    totals = counts.join(seen, "arrived_at", "left").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("lines"),
+        F.array(*[F.struct(F.lit(d).cast("bigint").alias("delay_s"), n.alias("dropped"))
+                  for d, n in zip(delays, dropped)]).alias("fits"))
+    return totals.select("lines", F.inline("fits")).select(
+        "delay_s", "lines", "dropped",
+        F.try_divide(F.col("dropped"), F.col("lines")).alias("share"))
+
+
+def visitor_retention(lines: DataFrame) -> DataFrame:
+    """How many of each day's new client IPs come back after so many days."""
+    base = timed_lines(lines, L.client_ip(F.col("value")).alias("ip"))
+    days = base.select("ip", L.utc_date(F.col("log_time")).alias("day")).distinct()
+    first = days.groupBy("ip").agg(F.min("day").alias("first_day"))
+    visits = days.join(first, "ip").groupBy(
+        "first_day", F.date_diff("day", "first_day").alias("days_later")) \
+        .agg(F.count(F.lit(1)).alias("visitors"))
+    new = F.max(F.when(F.col("days_later") == 0, F.col("visitors"))) \
+        .over(Window.partitionBy("first_day"))
+    return visits.withColumn("share", F.col("visitors") / new)
+
+
 RETRY_SUFFIX = ".retry.log"
 
 

@@ -108,6 +108,16 @@ def late_file_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.late_file_report(_lines(spark, base_dir))
 
 
+def late_file_watermark_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines that a stream on log time would drop, for a range of watermark delays."""
+    return W.watermark_fit(_lines(spark, base_dir))
+
+
+def visitor_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many of each day's new visitors come back later."""
+    return W.visitor_retention(_lines(spark, base_dir))
+
+
 def duplicate_delivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.duplicate_delivery_report(_lines(spark, base_dir))
 
