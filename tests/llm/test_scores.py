@@ -56,6 +56,12 @@ def test_toxicity_knows_held_out_texts_disguises_and_exceptions(spark):
     assert toxicity.with_score(docs.filter("false"), toxicity.fit(docs, labels.filter("false"))).count() == 0
 
 
+def test_long_texts_of_exception_phrases_take_time_by_length():
+    lexicon = (("trash", 3.0, True),)
+    assert toxicity.weight_in("trash can " * 100_000, lexicon) == 0
+    assert toxicity.weight_in("trash can " * 100_000 + "trash", lexicon) > 0
+
+
 def test_learned_terms_are_beginnings_of_words(spark):
     docs, labels, rows = labelled(spark, "zorgelbat", "lobami")
     lexicon, *_ = toxicity.fit(docs, labels.withColumnRenamed("bad", "toxic"))

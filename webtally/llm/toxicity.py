@@ -71,7 +71,7 @@ def _automaton(lexicon: tuple[tuple[str, float, bool], ...]) -> ahocorasick.Auto
 def weight_in(text: str, lexicon: tuple[tuple[str, float, bool], ...]) -> float:
     """The lexicon's weight in ``text``, by length.  Each word counts with its
     heaviest term, and not at all inside an exception phrase."""
-    folded, places, excepted = fold(text), {}, []
+    folded, places, excepted = fold(text), {}, set()
     for last, (length, weight, whole) in _automaton(lexicon).iter(folded):
         start, end = last + 1 - length, last + 1
         if (start and folded[start - 1].isalnum()) or (whole and folded[end:end + 1].isalnum()):
@@ -79,8 +79,8 @@ def weight_in(text: str, lexicon: tuple[tuple[str, float, bool], ...]) -> float:
         if weight:
             places[start] = max(weight, places.get(start, 0.0))
         else:
-            excepted.append((start, end))
-    total = sum(w for at, w in places.items() if not any(a <= at < b for a, b in excepted))
+            excepted.update(range(start, end))
+    total = sum(w for at, w in places.items() if at not in excepted)
     return total / (1 + len(text) / 6) ** LENGTH_POWER
 
 
