@@ -14,7 +14,8 @@ ITEMS = [" ".join(random.Random(n).choices(WORDS, k=n)) for n in (30, 12, 10, 9,
 
 def documents() -> list[tuple]:
     pick = random.Random(4)
-    made = [None, "", " .,", "word", ITEMS[0], ITEMS[0].upper(), ITEMS[1] + " ", ITEMS[3], ITEMS[4] + "-" + ITEMS[4]]
+    made = [None, "", " .,", "word", ITEMS[0], ITEMS[0].upper(), ITEMS[1] + " ", ITEMS[3], ITEMS[4] + "-" + ITEMS[4],
+            ITEMS[0].replace(" ", "'"), ITEMS[6].replace(" ", ".")]  # a sigma's small form depends on such signs
     for _ in range(60):
         item = pick.choice(ITEMS).split()
         cut = pick.randint(0, len(item) // 2)

@@ -44,8 +44,9 @@ def _with_fingerprints(texts: DataFrame, length: int) -> DataFrame:
     """``texts`` (text) with the fingerprint of every run of ``length`` words.
 
     Letters are compared without case here; the later comparison as text is exact.
+    A capital sigma's small form depends on what follows the word, so both are one.
     """
-    found = texts.withColumn("found", words(F.lower("text")))
+    found = texts.withColumn("found", words(F.replace(F.lower("text"), F.lit("ς"), F.lit("σ"))))
     if length < SPAN:
         return found.withColumn("prints", _runs("found", length, F.xxhash64))
     grams = found.withColumn("grams", _runs("found", GRAM, F.xxhash64))
