@@ -148,8 +148,9 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     if length % 8 or length <= GRAM:
         raise ValueError(f"length must be a multiple of 8 above {GRAM}")
     blocks = written(text_blocks(docs, length), "blocks")
-    names = blocks.groupBy("name").agg(F.count("*").alias("times"), F.min("print").alias("low"),
-                                       F.max("print").alias("high")).filter("times > 1")
+    # Written first, so that Spark may split a common name's rows in the join.
+    names = written(blocks.groupBy("name").agg(F.count("*").alias("times"), F.min("print").alias("low"),
+                                               F.max("print").alias("high")).filter("times > 1"), "block_names")
     shared = written(blocks.join(names, "name").select(*blocks.columns, (F.col("low") != F.col("high")).alias("mixed")),
                      "shared_blocks")
     mixed = shared.filter("mixed")
