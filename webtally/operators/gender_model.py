@@ -2,15 +2,14 @@
 
 Each user becomes a binary bag of what they touched: categories, brands,
 merchants, action types and age range.  The bag is hashed into a sparse
-vector (Spark ML ``HashingTF``) and a logistic regression is trained on the
-users whose gender is known, excluding a held-out fifth used only to measure
-accuracy.  Gender itself is never a feature.
+vector and a logistic regression is trained on the users whose gender is
+known, excluding a held-out fifth used only to measure accuracy.  Gender itself is never a feature.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -34,19 +33,21 @@ def user_labels(shop: DataFrame) -> DataFrame:
 def user_features(shop: DataFrame) -> DataFrame:
     """A hashed binary bag of ``field:value`` tokens per user.
 
-    Tokens are de-duplicated per user before they are grouped, so a user's
-    row holds at most one entry per distinct token, however many rows the
-    user has.
+    Tokens become feature numbers and are de-duplicated per user before they
+    are grouped, so a user's row holds at most ``NUM_FEATURES`` entries,
+    however many rows and items the user has.
     """
     # A constant token gives every user at least one feature, so users whose
     # fields are all empty still get a row (and a prediction).
     tokens = F.array(F.lit("any"),
                      *[F.concat(F.lit(f"{f}:"), F.col(f).cast("string")) for f in FEATURE_FIELDS])
+    number = F.pmod(F.hash("t"), F.lit(NUM_FEATURES)).cast("string")
     pairs = shop.select("user_id", F.explode(tokens).alias("t")).filter(F.col("t").isNotNull()) \
-        .distinct()
-    bags = pairs.groupBy("user_id").agg(F.collect_list("t").alias("tokens"))
-    tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=NUM_FEATURES, binary=True)
-    return tf.transform(bags).select("user_id", "features")
+        .select("user_id", number.alias("number")).distinct()
+    bags = pairs.groupBy("user_id").agg(F.collect_list("number").alias("numbers"))
+    vectors = CountVectorizerModel.from_vocabulary(
+        [str(i) for i in range(NUM_FEATURES)], "numbers", "features", binary=True)
+    return vectors.transform(bags).select("user_id", "features")
 
 
 def is_held_out(user_id) -> F.Column:
