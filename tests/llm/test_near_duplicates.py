@@ -52,6 +52,25 @@ def test_links_and_groups_equal_comparing_all_pairs(spark, monkeypatch, block):
     assert near_duplicates.near_duplicates(docs.filter("false")).count() == 0
 
 
+def test_many_short_near_copies_never_meet_in_one_task(spark, monkeypatch):
+    compare = near_duplicates._compare
+
+    def bounded(threshold):
+        inner = compare(threshold)
+
+        def check(table):
+            assert len(table) < 5000, f"{len(table)} texts in one task"
+            return inner(table)
+
+        return check
+
+    monkeypatch.setattr(near_duplicates, "_compare", bounded)
+    n = 6000  # texts of 13 words that differ in the last one share 8 of 10 runs
+    docs = spark.range(n).selectExpr("id as doc_id", "concat('a b c d e f g h i j k l w', id) as text")
+    got = near_duplicates.near_duplicates(docs).groupBy("class_id", "n_links", "n_texts").count().collect()
+    assert [tuple(r) for r in got] == [(0, n - 1, n - 1, n)]
+
+
 def test_components_of_chains_stars_and_loops(spark):
     chain = [(i, i + 1) for i in range(40)]
     star = [(100, i) for i in range(101, 160)]

@@ -25,8 +25,10 @@ from webtally.llm.common import mixed, text_bytes, text_slices, word_hashes, wri
 from webtally.llm.components import connected_components
 
 NGRAM = 5
-# Word runs that one block of a group holds; two blocks meet in a task.
+# Word runs and texts that one block of a group holds at most, on average; two blocks
+# meet in a task, whose memory grows with the square of the texts.
 BLOCK_NGRAMS = 250_000
+BLOCK_TEXTS = 2_000
 
 
 def bands_and_rows(threshold: float, recall: float, selectivity: float = 0.25) -> tuple[int, int]:
@@ -187,7 +189,8 @@ def _links(docs: DataFrame, classes: DataFrame, near: DataFrame, threshold: floa
     """Exact link counts of candidate classes, by pairs of blocks."""
     wanted = classes.join(near.withColumnRenamed("node", "class"), "class").select(
         "component", "class", "n", "n_runs", "words", "mark", F.col("first_id").alias("id"))
-    blocks = wanted.groupBy("component").agg(F.ceil(F.sum("n_runs") / BLOCK_NGRAMS).alias("blocks"))
+    blocks = wanted.groupBy("component").agg(
+        F.ceil(F.greatest(F.sum("n_runs") / BLOCK_NGRAMS, F.count("*") / BLOCK_TEXTS)).alias("blocks"))
     wanted = wanted.join(blocks, "component")
 
     def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
