@@ -34,6 +34,19 @@ def test_every_phrase_is_found_and_edited_notices_too(spark):
     assert all("mit" in r.labels for r in got if r.doc_id in (len(texts) - 3, len(texts) - 2))
 
 
+def test_short_notices_are_found_in_any_wording(spark):
+    wordings = {
+        "Licensed under the MIT License": "mit", "This code has the MIT license.": "mit",
+        "Available under Apache License 2.0": "apache-2.0", "See the Apache License, Version 2.0": "apache-2.0",
+        "You may use it by version 3 of the GNU General Public License": "gpl-3.0", "GNU General Public License v3.0": "gpl-3.0",
+        "covered by the GNU Lesser General Public License": "lgpl", "Mozilla Public License 2.0 applies": "mpl-2.0",
+        "Shared as CC BY-NC 3.0": "cc-by-nc", "Photos: CC BY-SA": "cc-by-sa"}
+    texts = [*wordings, *["a license under the terms of this work"] * 200]
+    got = {r.doc_id: r.labels for r in licenses.scan(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()}
+    assert [t for i, (t, label) in enumerate(wordings.items()) if label not in got[i]] == []
+    assert not any(got[i] for i in range(len(wordings), len(texts)))
+
+
 def labelled(spark, bad: str, good: str):
     """Texts of random syllables; bad ones hold one word more."""
     pick = random.Random(8)

@@ -22,10 +22,11 @@ from webtally.llm.common import text_bytes, words_of
 # Phrases that must stand whole: their words are all key words.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Label, notice and the key phrases that it must hold.
+# Label, notice and the key phrases that it must hold.  A short notice is the licence's
+# name alone, as the words that lead up to it vary.
 NOTICES = [
     ("apache-2.0", "Licensed under the Apache License, Version 2.0", ["apache license", "2 0"]),
-    ("mit", "Released under the MIT License", ["mit license"]),
+    ("mit", "MIT License", ["mit license"]),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction",
      ["permission is hereby granted free of charge"]),
@@ -37,13 +38,21 @@ NOTICES = [
      ["gnu general public license", "version 3"]),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
             "General Public License as published by the Free Software Foundation", ["general public license"]),
-    ("lgpl", "under the terms of the GNU Lesser General Public License", ["lesser general public license"]),
+    ("lgpl", "Lesser General Public License", ["lesser general public license"]),
     ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
      ["mozilla public license"]),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0", ["cc by nc"]),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0", ["cc by sa"]),
+    ("cc-by-nc", "CC BY-NC", ["cc by nc"]),
+    ("cc-by-sa", "CC BY-SA", ["cc by sa"]),
     ("cc0", "To the extent possible under law, the author has waived all copyright and related rights to this work",
      ["waived all copyright"]),
+    ("apache-2.0", "Apache License, Version 2.0", ["apache license", "2 0"]),
+    ("apache-2.0", "Apache License 2.0", ["apache license 2 0"]),
+    ("gpl-3.0", "GNU General Public License, version 3", ["gnu general public license version 3"]),
+    ("gpl-3.0", "GNU General Public License v3", ["gnu general public license v3"]),
+    ("gpl-3.0", "version 3 of the GNU General Public License", ["version 3 of the gnu general public license"]),
+    ("mpl-2.0", "Mozilla Public License, v. 2.0", ["mozilla public license v 2 0"]),
+    ("mpl-2.0", "Mozilla Public License, version 2.0", ["mozilla public license version 2 0"]),
+    ("mpl-2.0", "Mozilla Public License 2.0", ["mozilla public license 2 0"]),
 ]
 
 # Share of a notice's weight that must agree, and rare words that propose alignments.
