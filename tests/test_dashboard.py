@@ -13,7 +13,6 @@ def records(spark, values, seconds=None):
     seconds = seconds or [i * 0.7 for i in range(len(values))]
     rows = [(T0 + dt.timedelta(seconds=s), 0, i, bytearray(v.encode()))
             for i, (s, v) in enumerate(zip(seconds, values))]
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark.createDataFrame(rows, "timestamp timestamp, partition int, offset long, "
                                        "value binary")
 

@@ -50,7 +50,6 @@ def test_ingest_stream_equals_batch(spark, sf0001):
 
 
 def test_feed_stream_equals_batch(spark, sf0001):
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     msgs = read_table(spark, sf0001, "result_msgs")
     assert same(streams.dashboard_feed_stream(spark, sf0001), D.dashboard_feed(msgs))
 
@@ -70,12 +69,15 @@ def test_live_counts_stream_restart(spark, tmp_dir):
     df.filter(df.timestamp <= cut).write.parquet(f"{landing}/gender_msgs.parquet")
     run_until_done(LC.start_live_counts(spark, landing, out, ckpt, lateness="10 seconds"))
     df.filter(df.timestamp > cut).write.mode("append").parquet(f"{landing}/gender_msgs.parquet")
+    LC.end_of_topic(spark, out)
     run_until_done(LC.start_live_counts(spark, landing, out, ckpt, lateness="10 seconds"))
-    LC.flush(spark, out, 10_000)
     want = C.window_payloads(C.counts_with_zeros(df))
     got = LC.read_published(spark, out)
     assert same(got, want)
     assert got.count() == 43
+    topic = read_table(spark, out, "result_msgs").orderBy("offset").collect()
+    assert [r.offset for r in topic] == list(range(43)) and {r.key for r in topic} == {None}
+    assert [r.timestamp for r in topic] == sorted(r.timestamp for r in topic)
 
 
 def test_lines_read_out_of_arrival_order_all_count(spark, sf0001, tmp_dir):
@@ -108,6 +110,10 @@ def test_retried_publish_and_a_record_at_the_edge_of_lateness(spark, tmp_dir):
         rows = new if rows is None else rows.union(new)
         new.write.mode("append").parquet(f"{landing}/gender_msgs.parquet")
         run_until_done(LC.start_live_counts(spark, landing, out, ckpt, lateness="10 seconds"))
-    LC.publish(spark, out, 10_000, "1 second", None)
-    LC.publish(spark, out, 10_000, "1 second", None)  # the same epoch, retried
+    LC.end_of_topic(spark, out)
+    run_until_done(LC.start_live_counts(spark, landing, out, ckpt, lateness="10 seconds"))
+    closed = C.counts_by_window(C.message_tokens(landed(20.5, 9)), "1 second", "1 second")
+    LC.publish(closed, 10_000, out, "1 second", "1 second")
+    LC.publish(closed, 10_000, out, "1 second", "1 second")  # the same epoch, retried
+    rows = rows.union(landed(20.5, 9))
     assert same(LC.read_published(spark, out), C.window_payloads(C.counts_with_zeros(rows)))

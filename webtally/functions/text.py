@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # An optional sign followed by decimal digits: the only integer text accepted.
@@ -72,8 +72,9 @@ def parse_json(c) -> Column:
     """A text that is one JSON value and nothing else as a VARIANT, else NULL.
 
     Spark's parser stops after the first value.  Text behind it cannot be valid both
-    inside an array and inside an object.
+    inside an array and inside an object.  A key may repeat; its last value counts.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     c = _col(c)
     alone = (F.try_parse_json(F.concat(F.lit("["), c, F.lit("]"))).isNotNull()
              & F.try_parse_json(F.concat(F.lit('{"v":'), c, F.lit("}"))).isNotNull())

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from webtally.session import written
+
 # Largest lookup table that is shipped whole to every task.
 BROADCAST_MAX_ROWS = 100_000
 
@@ -43,21 +45,18 @@ def top_n_per_group(df: DataFrame, n: int, group: list[str], order: list[Column]
     return ranked.filter(F.col(rank_col) <= n)
 
 
-def sequence_numbers(df: DataFrame, group: str, order: str, out: str = "seq",
-                     block_size: int = 100_000) -> DataFrame:
-    """Number rows 1..N in (group, order) order without a single-task window.
+def numbered(df: DataFrame, *order: str, out: str = "seq") -> DataFrame:
+    """``df`` with its rows numbered from 1 in ``order``, in parallel.
 
-    Rows are cut into blocks of at most ``block_size`` consecutive ``order``
-    values per group.  Block sizes are counted (a small table), their running
-    offsets computed, and each row gets its offset plus its number inside the
-    block; no task ever holds more than one block.
+    The rows are written once, dealt into ranges and sorted.  Spark numbers them within
+    each range, and the sizes of the ranges before it, a few rows, give the rest.
     """
-    blocked = df.withColumn("__block", F.floor(F.col(order) / F.lit(block_size)))
-    sizes = blocked.groupBy(group, "__block").agg(F.count(F.lit(1)).alias("__n"))
-    w = Window.orderBy(group, "__block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("__offset", F.coalesce(F.sum("__n").over(w), F.lit(0)))
-    inner = Window.partitionBy(group, "__block").orderBy(order)
-    numbered = blocked.withColumn("__rn", F.row_number().over(inner))
-    return (numbered.join(offsets.select(group, "__block", "__offset"), [group, "__block"])
-            .withColumn(out, (F.col("__offset") + F.col("__rn")).cast("bigint"))
-            .drop("__block", "__offset", "__rn"))
+    place = F.monotonically_increasing_id()  # the range in the upper bits, the row in the lower 33
+    ranges = written(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("__place", place), "numbered")
+    ranges = ranges.withColumn("__range", F.shiftright("__place", 33))
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.groupBy("__range").agg(F.count("*").alias("n")).select(
+        "__range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("__start"))
+    # One row for each range, and there are no more of them than shuffle partitions.
+    return ranges.join(F.broadcast(starts), "__range").withColumn(
+        out, F.col("__start") + F.col("__place").bitwiseAND(F.lit(2**33 - 1)) + 1).select(*df.columns, out)

@@ -9,7 +9,7 @@ bounded blocks, so no code's history is ever expanded inside one row or task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webtally.functions import codes as K
@@ -36,19 +36,30 @@ def token_counts(msgs: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
 
 
-def window_counts(msgs: DataFrame, length: str = "1 second", slide: str | None = None,
-                  codes: tuple[str, ...] | None = None) -> DataFrame:
+def counts_by_window(tokens: DataFrame, length: str, slide: str) -> DataFrame:
+    """Counts per (window_start, code), in batch or as a stream.
+
+    Tokens are counted once, per ``slide``.  Longer windows then add up the counts that
+    they share, so no message is copied for each window that holds it.  A NULL code
+    counts 0.
+    """
+    if seconds(length) % seconds(slide):
+        raise ValueError(f"windows of {length} cannot start every {slide}")
+    counts = tokens.groupBy(F.window("timestamp", slide), "code").agg(F.count("code").alias("count"))
+    if seconds(length) != seconds(slide):
+        longer = F.window(F.window_time("window"), length, slide)
+        counts = counts.groupBy(longer, "code").agg(F.sum("count").alias("count"))
+    return counts.select(F.col("window.start").alias("window_start"), "code", "count")
+
+
+def window_counts(msgs: DataFrame, length: str = "1 second", slide: str | None = None) -> DataFrame:
     """Counts per (window, code) with count > 0."""
-    t = message_tokens(msgs)
-    if codes:
-        t = t.filter(F.col("code").isin(*codes))
-    w = F.window("timestamp", length, slide) if slide else F.window("timestamp", length)
-    return (t.groupBy(w.alias("w"), "code").agg(F.count(F.lit(1)).alias("count"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "code", "count"))
+    end = F.col("window_start") + F.make_interval(secs=F.lit(seconds(length)))
+    return counts_by_window(message_tokens(msgs), length, slide or length).select(
+        "window_start", end.alias("window_end"), "code", "count")
 
 
-def _seconds(interval: str) -> int:
+def seconds(interval: str) -> int:
     n, unit = interval.split()
     mult = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600,
             "day": 86400, "days": 86400}[unit]
@@ -71,9 +82,8 @@ def _code_blocks(counts: DataFrame, step: int, lo: int | None, hi: int | None) -
     """
     spans = counts.groupBy("code").agg(F.min(F.unix_seconds("window_start")).alias("f"),
                                        F.max(F.unix_seconds("window_start")).alias("last"))
-    # One row per code: the span's last window is a max over this small table.
-    spans = spans.withColumn("e", F.max("last").over(Window.partitionBy())) \
-        .filter(F.col("code").isNotNull())
+    newest = counts.agg(F.max(F.unix_seconds("window_start"))).scalar()
+    spans = spans.withColumn("e", newest).filter(F.col("code").isNotNull())
     if lo is not None:
         spans = spans.withColumn("lo", F.greatest(F.col("f"), F.lit(lo)))
     else:
@@ -131,7 +141,7 @@ def _with_zeros(counts: DataFrame, step: int, lo: int | None = None,
         F.coalesce(F.try_element_at("m", F.col("s")), F.lit(0)).cast("bigint").alias("count"))
 
 
-def _zero_payloads(counts: DataFrame, step: int, size: int, lo: int | None = None,
+def zero_payloads(counts: DataFrame, step: int, size: int, lo: int | None = None,
                    hi: int | None = None, spans: DataFrame | None = None) -> DataFrame:
     """One payload per window with zero retention, built block by block.
 
@@ -150,9 +160,9 @@ def _zero_payloads(counts: DataFrame, step: int, size: int, lo: int | None = Non
             F.min(F.unix_seconds("window_start")).alias("first"),
             F.max(F.unix_seconds("window_start")).alias("last"))
     spans = spans.select("code", F.col("first").alias("f"), F.col("last").alias("last"))
-    spans = spans.withColumn("e", F.max("last").over(Window.partitionBy())) \
-        .filter(F.col("code").isNotNull())
-    spans = spans.withColumn("g", F.min("f").over(Window.partitionBy()))
+    coded = spans.filter(F.col("code").isNotNull())
+    spans = coded.withColumn("e", spans.agg(F.max("last")).scalar()) \
+        .withColumn("g", coded.agg(F.min("f")).scalar())
     spans = spans.withColumn("lo", F.greatest(F.col("f"), F.lit(lo)) if lo is not None
                              else F.col("f"))
     if hi is not None:
@@ -195,13 +205,7 @@ def raw_window_counts(msgs: DataFrame, length: str = "1 second", slide: str | No
                       codes: tuple[str, ...] | None = None) -> DataFrame:
     """Counts per (window_start, code), plus NULL-code rows marking windows
     whose records carry no (accepted) code; the input of zero retention."""
-    t = _coded_tokens(msgs, codes)
-    if slide is None:
-        t = t.withColumn("window_start", floor_time(F.col("timestamp"), _seconds(length)))
-        return t.groupBy("window_start", "code").agg(F.count(F.col("code")).alias("count"))
-    w = F.window("timestamp", length, slide)
-    return (t.groupBy(w.alias("w"), "code").agg(F.count(F.col("code")).alias("count"))
-            .select(F.col("w.start").alias("window_start"), "code", "count"))
+    return counts_by_window(_coded_tokens(msgs, codes), length, slide or length)
 
 
 def counts_with_zeros(msgs: DataFrame, length: str = "1 second",
@@ -212,7 +216,7 @@ def counts_with_zeros(msgs: DataFrame, length: str = "1 second",
     holding the latest.  With ``codes`` only those tokens are counted; the
     other records still bound the span.
     """
-    return _with_zeros(raw_window_counts(msgs, length, None, codes), _seconds(length))
+    return _with_zeros(raw_window_counts(msgs, length, None, codes), seconds(length))
 
 
 def sliding_counts_with_zeros(msgs: DataFrame, length: str = "7 seconds",
@@ -222,19 +226,19 @@ def sliding_counts_with_zeros(msgs: DataFrame, length: str = "7 seconds",
     Windows run from the first holding the earliest record to the last
     holding the latest; a code counts 0 in later windows without its tokens.
     """
-    return _with_zeros(raw_window_counts(msgs, length, slide), _seconds(slide))
+    return _with_zeros(raw_window_counts(msgs, length, slide), seconds(slide))
 
 
 def live_payloads(msgs: DataFrame, length: str = "1 second",
                   slide: str | None = None) -> DataFrame:
     """Every window's payload with zero retention (tumbling or sliding)."""
-    step = _seconds(slide or length)
-    return _zero_payloads(raw_window_counts(msgs, length, slide), step, _seconds(length))
+    step = seconds(slide or length)
+    return zero_payloads(raw_window_counts(msgs, length, slide), step, seconds(length))
 
 
 def window_payloads(counts: DataFrame, length: str = "1 second") -> DataFrame:
     """One JSON payload per window from (window_start, code, count) rows."""
-    size = _seconds(length)
+    size = seconds(length)
     per_window = counts.groupBy("window_start").agg(
         F.collect_list(F.struct("code", "count")).alias("__c"))
     return per_window.select(

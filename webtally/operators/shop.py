@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webtally.operators.common import sequence_numbers, top_n_per_group
+from webtally.operators.common import numbered, top_n_per_group
 from webtally.sources.loaders import csv_fields
 
 BUY = 2
@@ -39,4 +39,4 @@ def gender_messages(shop_lines: DataFrame) -> DataFrame:
         "file", "row_no", F.coalesce(F.get(csv_fields(F.col("line")), GENDER_FIELD), F.lit(""))
         .alias("value"))
     kept = recs.filter(F.col("value") != HEADER_VALUE)
-    return sequence_numbers(kept, "file", "row_no").select("seq", "file", "row_no", "value")
+    return numbered(kept, "file", "row_no").select("seq", "file", "row_no", "value")

@@ -11,9 +11,6 @@ from webtally.sources.tables import read_table
 
 
 def _msgs(spark: SparkSession, base_dir: str) -> DataFrame:
-    # Result payloads may repeat a key inside one object; the last one wins,
-    # as in common JSON readers.
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return read_table(spark, base_dir, "result_msgs")
 
 

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from webtally.operators import gender_model as G
 from webtally.operators import shop as S
 from webtally.sources.loaders import Loaded, load_shop_csv
+from webtally.session import new_work_dir
 from webtally.sources.tables import read_table
+from webtally.streaming.shop_dashboard import publish_messages
 
 
 def load_shop(spark: SparkSession, base_dir: str) -> Loaded:
@@ -31,8 +33,10 @@ def top_categories_by_gender(spark: SparkSession, base_dir: str, n: int = 10) ->
 
 
 def shop_log_to_gender_topic(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The gender-topic feed: field 9 of each CSV record, headers dropped."""
-    return S.gender_messages(read_table(spark, base_dir, "shop_log"))
+    """Publish field 9 of each CSV record to the gender topic, headers dropped."""
+    messages = S.gender_messages(read_table(spark, base_dir, "shop_log"))
+    publish_messages(messages, new_work_dir(spark, "gender_topic"), 0)
+    return messages
 
 
 def gender_from_shopping(spark: SparkSession, base_dir: str) -> DataFrame:

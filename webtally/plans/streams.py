@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from webtally.session import new_work_dir
+from webtally.streaming import feed as FS
+from webtally.streaming import live_counts as LC
+from webtally.streaming import shop_dashboard as SD
 from webtally.streaming import traffic as T
 from webtally.streaming.common import run_until_done, state_partitions
 
@@ -29,16 +32,32 @@ def running_pv_by_ip_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.read_running_ip_counts(spark, f"{work}/out")
 
 
-def live_gender_counts_stream(spark: SparkSession, base_dir: str,
-                              length: str = "1 second") -> DataFrame:
+def live_gender_counts_stream(spark: SparkSession, base_dir: str, length: str = "1 second",
+                              slide: str | None = None) -> DataFrame:
     """The dashboard job run as a stream over the stored topic records."""
-    from webtally.streaming import live_counts as LC
     work = new_work_dir(spark, "live_gender_counts")
+    # All records are in the first micro-batch, so the end may be there as well.
+    LC.end_of_topic(spark, f"{work}/out")
     with state_partitions(spark):
-        run_until_done(LC.start_live_counts(spark, base_dir, f"{work}/out", f"{work}/ckpt",
-                                            length))
-    LC.flush(spark, f"{work}/out", 1_000_000, length)
-    return LC.read_published(spark, f"{work}/out")
+        run_until_done(LC.start_live_counts(spark, base_dir, f"{work}/out", f"{work}/ckpt", length, slide))
+    return LC.read_published(spark, f"{work}/out", length)
+
+
+def live_gender_counts_sliding_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same over the last seven seconds, every second."""
+    return live_gender_counts_stream(spark, base_dir, "7 seconds", "1 second")
+
+
+def shop_to_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shop lines to displayed numbers, through both topics."""
+    work = new_work_dir(spark, "shop_to_dashboard")
+    topics = f"{work}/topics"
+    with state_partitions(spark):
+        run_until_done(SD.start_gender_feed(spark, base_dir, topics, f"{work}/ckpt/feed"))
+        LC.end_of_topic(spark, topics)
+        run_until_done(LC.start_live_counts(spark, topics, topics, f"{work}/ckpt/counts"))
+        run_until_done(FS.start_feed(spark, topics, f"{work}/display", f"{work}/ckpt/display"))
+    return SD.read_dashboard(spark, topics, f"{work}/display")
 
 
 def traffic_report_by_log_time_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -70,7 +89,6 @@ def ingest_access_log_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dashboard_feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The dashboard series from the result topic read as a stream."""
-    from webtally.streaming import feed as FS
     work = new_work_dir(spark, "dashboard_feed")
     with state_partitions(spark):
         run_until_done(FS.start_feed(spark, base_dir, f"{work}/out", f"{work}/ckpt"))

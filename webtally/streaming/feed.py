@@ -19,7 +19,6 @@ DECODED_SCHEMA = "timestamp timestamp, partition int, offset bigint, female bigi
 
 def start_feed(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                available_now: bool = True):
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     msgs = stream_table(spark, source_dir, "result_msgs")
     writer = (D.decoded_records(msgs).writeStream.option("checkpointLocation", checkpoint_dir)
               .foreachBatch(epoch_log_sink(out_dir)))

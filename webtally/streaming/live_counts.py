@@ -1,101 +1,93 @@
-"""The dashboard job as a stream: gender codes counted per window, zeros
-kept, one JSON payload published per window.
-
-Counting is a streaming aggregation keyed by (window, code) with a
-watermark of the allowed lateness; it runs in update mode and every
-micro-batch writes its changed counts to an epoch log, so counts survive a
-restart exactly once.  A window is published once the watermark has passed
-it: its payload lists every code seen so far (0 for codes absent from the
-window), and the published rows carry the window end so a reader can drop a
-repeat.  At the end of a finite replay ``flush`` publishes the windows the
-watermark has not reached yet.
+"""The dashboard job as a stream: gender codes counted per window, zeros kept,
+one JSON payload published per window.
+
+Spark's own window state counts the codes and gives up a window once no record that
+counts can still fall into it.  Each micro-batch thus receives only the windows that
+have just closed.  Their payloads are appended to the result topic, where the last
+message before them tells which window is next and which codes were seen earlier: a
+payload lists them all.  A batch therefore costs the same however long the job has run.
+
+The record time of a message is the end of its window, so readers can tell a repeat.
+An idle topic closes no windows; ``end_of_topic`` closes all that are open.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webtally.operators import counts as C
-from webtally.session import path_exists
-from webtally.sources.tables import stream_table
-from webtally.streaming.common import read_epochs, read_latest, write_epoch
-
-COUNT_SCHEMA = "window_start timestamp, code string, count bigint"
-PAYLOAD_SCHEMA = "window_start timestamp, window_end timestamp, payload string"
-
-
-def _dirs(out_dir: str) -> tuple[str, str]:
-    return f"{out_dir}/counts", f"{out_dir}/published"
-
-
-def window_code_counts(msgs: DataFrame, length: str, lateness: str) -> DataFrame:
-    """Streaming counts per (window, code); token-less records count under a
-    NULL code so that they still mark the stream's time span."""
-    t = C.message_tokens(msgs, keep_empty=True).withWatermark("timestamp", lateness)
-    return (t.groupBy(F.window("timestamp", length).alias("w"), "code")
-            .agg(F.count("code").alias("count"))
-            .select(F.col("w.start").alias("window_start"), "code", "count"))
-
-
-def publish(spark: SparkSession, out_dir: str, epoch: int, length: str,
-            until_seconds: int | None) -> None:
-    """Publish payloads of windows after the last one of earlier epochs, up to and
-    including the window starting at ``until_seconds`` (all when None).
-
-    A retried epoch thus publishes the same windows again, over its first attempt."""
-    counts_dir, pub_dir = _dirs(out_dir)
-    counts = read_latest(spark, counts_dir, COUNT_SCHEMA, ["window_start", "code"])
-    last = None
-    if path_exists(spark, pub_dir):
-        last = read_epochs(spark, pub_dir, PAYLOAD_SCHEMA).filter(F.col("epoch") < epoch).agg(
-            F.max(F.unix_seconds("window_start"))).first()[0]
-    step = C._seconds(length)
-    lo = None if last is None else last + step
-    write_epoch(C._zero_payloads(counts, step, step, lo, until_seconds), pub_dir, epoch)
+from webtally.session import file_system
+from webtally.sources.stored_topics import append, create_topic, last_record
+from webtally.sources.tables import read_table, stream_table, table_path
+
+RESULTS = "result_msgs"
+CLOCK = "timestamp timestamp, value binary"
+
+
+def _messages(spark: SparkSession, source_dir: str, out_dir: str, max_files: int | None) -> DataFrame:
+    """The gender topic, joined by the records that only move the clock."""
+    fs, clock = file_system(spark, f"{out_dir}/clock")
+    fs.mkdirs(clock)
+    msgs = stream_table(spark, source_dir, "gender_msgs", max_files).select("timestamp", "value")
+    return msgs.union(spark.readStream.schema(CLOCK).parquet(f"{out_dir}/clock"))
+
+
+def end_of_topic(spark: SparkSession, out_dir: str) -> None:
+    """Close every open window in the job's next batch; no later record counts."""
+    spark.sql("SELECT timestamp'9000-01-01' AS timestamp, CAST(NULL AS BINARY) AS value") \
+        .write.mode("append").parquet(f"{out_dir}/clock")
+
+
+def publish(closed: DataFrame, epoch: int, out_dir: str, length: str, slide: str) -> None:
+    """Publish all windows up to the newest of ``closed`` (window_start, code, count).
+
+    Windows without records lie between closed ones and are published as well.
+    """
+    topic, size, step = table_path(out_dir, RESULTS), C.seconds(length), C.seconds(slide)
+    spark, start = closed.sparkSession, F.unix_seconds("window_start")
+    coded = F.col("code").isNotNull()
+    closed = closed.persist()
+    try:
+        first, newest = closed.agg(F.min(F.when(coded, start)), F.max(start)).first()
+        spans = closed.filter(coded).groupBy("code").agg(F.min(start).alias("first"))
+        last = last_record(spark, topic, epoch)
+        if last:
+            first = last.seconds - size + step
+            seen = [(code, first) for entry in json.loads(last.value.decode()) for code in entry]
+            spans = spans.union(spark.createDataFrame(seen, "code string, first bigint")) \
+                .groupBy("code").agg(F.min("first").alias("first"))
+        if first is None or newest is None or newest < first:
+            return
+        payloads = C.zero_payloads(closed, step, size, first, newest, spans.withColumn("last", F.lit(newest)))
+        append(payloads.select(((start - first) / step).cast("bigint").alias("position"),
+                               F.col("window_end").alias("timestamp"), F.col("payload").alias("value")),
+               topic, "result", epoch)
+    finally:
+        closed.unpersist()
 
 
 def start_live_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                      length: str = "1 second", lateness: str = "10 minutes",
+                      length: str = "1 second", slide: str | None = None, lateness: str = "10 minutes",
                       available_now: bool = True, max_files_per_trigger: int | None = None):
-    msgs = stream_table(spark, source_dir, "gender_msgs", max_files_per_trigger)
-    counts = window_code_counts(msgs, length, lateness)
-    late_s = C._seconds(lateness)
-    counts_dir, _ = _dirs(out_dir)
-
-    def on_batch(batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch, counts_dir, epoch)
-        newest = read_epochs(spark, counts_dir, COUNT_SCHEMA).agg(
-            F.max(F.unix_seconds("window_start"))).first()[0]
-        if newest is not None:
-            # A window is complete once its end is as old as the lateness allows.
-            publish(spark, out_dir, epoch, length, newest - late_s - C._seconds(length))
-
-    writer = (counts.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint_dir).foreachBatch(on_batch))
-    writer = writer.trigger(availableNow=True) if available_now else \
-        writer.trigger(processingTime=length)
+    """Count the table ``gender_msgs`` under ``source_dir`` and publish to the topic
+    ``result_msgs`` under ``out_dir``.  Windows follow each other, or start every
+    ``slide``.  Records count if they are at most ``lateness`` behind the newest one."""
+    create_topic(spark, table_path(out_dir, RESULTS))
+    slide = slide or length
+    tokens = C.message_tokens(_messages(spark, source_dir, out_dir, max_files_per_trigger), keep_empty=True)
+    counts = C.counts_by_window(tokens.withWatermark("timestamp", lateness), length, slide)
+    writer = (counts.writeStream.outputMode("append").option("checkpointLocation", checkpoint_dir)
+              .foreachBatch(lambda closed, epoch: publish(closed, epoch, out_dir, length, slide)))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=slide)
     return writer.start()
 
 
-def flush(spark: SparkSession, out_dir: str, epoch: int, length: str = "1 second") -> None:
-    """Publish every remaining window: the end of a finite replay."""
-    publish(spark, out_dir, epoch, length, None)
-
-
-def read_published(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Published payloads, one row per window (a repeated publish counts once)."""
-    _, pub_dir = _dirs(out_dir)
-    return read_epochs(spark, pub_dir, PAYLOAD_SCHEMA).select(
-        "window_start", "window_end", "payload").distinct()
-
-
-def topic_records(published: DataFrame, topic: str = "result") -> DataFrame:
-    """Published payloads as topic records: null key, UTF-8 value, and the
-    window end as a header so readers can drop repeats."""
-    return published.select(
-        F.lit(topic).alias("topic"), F.lit(None).cast("binary").alias("key"),
-        F.encode("payload", "UTF-8").alias("value"),
-        F.array(F.struct(F.lit("window_end").alias("key"),
-                         F.encode(F.col("window_end").cast("string"), "UTF-8").alias("value")))
-        .alias("headers"))
+def read_published(spark: SparkSession, out_dir: str, length: str = "1 second") -> DataFrame:
+    """The result topic's payloads, one row per window."""
+    end = F.col("timestamp")
+    return read_table(spark, out_dir, RESULTS).select(
+        (end - F.make_interval(secs=F.lit(C.seconds(length)))).alias("window_start"),
+        end.alias("window_end"), F.decode("value", "UTF-8").alias("payload"))
