@@ -170,14 +170,14 @@ def report_items(fields: DataFrame) -> Column:
     ))
 
 
-def six_reports(fields: DataFrame, bucket_col: str) -> DataFrame:
+def six_reports(fields: DataFrame, *buckets: str) -> DataFrame:
     """All six page-view reports per bucket in one aggregation.
 
     Each parsed line fans out to its (report, item) pairs, so one shuffle
     (after map-side partial counts) serves every report.
     """
-    exploded = fields.select(F.col(bucket_col), F.explode(report_items(fields)).alias("ri"))
-    return (exploded.groupBy(F.col(bucket_col), F.col("ri.report").alias("report"),
+    exploded = fields.select(*buckets, F.explode(report_items(fields)).alias("ri"))
+    return (exploded.groupBy(*buckets, F.col("ri.report").alias("report"),
                              F.col("ri.item").alias("item"))
             .agg(F.count(F.lit(1)).alias("pv")))
 

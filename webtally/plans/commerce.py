@@ -7,7 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from webtally.operators import commerce as C
 from webtally.sources.loaders import Loaded, load_deal_table as _load_deals
 from webtally.sources.loaders import load_user_table as _load_users
+from webtally.session import new_work_dir
 from webtally.sources.tables import read_table
+from webtally.sources.versions import read_version
+from webtally.streaming.common import run_until_done
+from webtally.streaming.users import start_user_merge
 
 
 def load_users(spark: SparkSession, base_dir: str) -> Loaded:
@@ -82,8 +86,10 @@ def orders_per_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def user_dimension_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The current user table after merging every landed user line."""
-    return C.current_users(load_user_table(spark, base_dir))
+    """The stored user table after merging every landed user line."""
+    work = new_work_dir(spark, "user_dimension")
+    run_until_done(start_user_merge(spark, base_dir, f"{work}/users", f"{work}/ckpt"))
+    return read_version(spark, f"{work}/users")
 
 
 def conflicting_user_records(spark: SparkSession, base_dir: str) -> DataFrame:

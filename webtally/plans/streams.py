@@ -8,27 +8,30 @@ until every landed file is processed, and returns the job's output table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from webtally.operators.ingest import REQUEST_COLUMNS
 from webtally.session import new_work_dir
+from webtally.sources.tables import read_table
 from webtally.streaming import feed as FS
 from webtally.streaming import live_counts as LC
 from webtally.streaming import shop_dashboard as SD
 from webtally.streaming import traffic as T
 from webtally.streaming.common import run_until_done, state_partitions
+from webtally.streaming.ingest import start_ingest
 
 
 def traffic_report_by_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
     """Six page-view reports per 30-second arrival batch, from the stream."""
-    with state_partitions(spark):
-        return T.traffic_report_by_arrival(spark, base_dir, new_work_dir(spark, "traffic"))
+    work, engines = new_work_dir(spark, "traffic"), read_table(spark, base_dir, "search_engines")
+    run_until_done(T.start_traffic_reports(spark, base_dir, engines, f"{work}/out", f"{work}/ckpt"))
+    return T.read_traffic_reports(spark, f"{work}/out")
 
 
 def running_pv_by_ip_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Running page views per IP kept by the stream's per-batch upserts."""
+    """Running page views per IP, added up batch by batch."""
     work = new_work_dir(spark, "running_pv_by_ip")
-    with state_partitions(spark):
-        run_until_done(T.start_running_ip_counts(spark, base_dir, f"{work}/out",
-                                                 f"{work}/ckpt"))
+    run_until_done(T.start_running_ip_counts(spark, base_dir, f"{work}/out", f"{work}/ckpt"))
     return T.read_running_ip_counts(spark, f"{work}/out")
 
 
@@ -62,27 +65,15 @@ def shop_to_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def traffic_report_by_log_time_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Six reports per 30-second window of log time, from the stream."""
-    from webtally.sources.tables import read_table
-    work = new_work_dir(spark, "traffic_log_time")
-    engines = read_table(spark, base_dir, "search_engines")
-    with state_partitions(spark):
-        run_until_done(T.start_log_time_reports(spark, base_dir, engines, f"{work}/out",
-                                                f"{work}/ckpt"))
+    work, engines = new_work_dir(spark, "traffic_log_time"), read_table(spark, base_dir, "search_engines")
+    run_until_done(T.start_log_time_reports(spark, base_dir, engines, f"{work}/out", f"{work}/ckpt"))
     return T.read_log_time_reports(spark, f"{work}/out")
 
 
 def ingest_access_log_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The request table written incrementally by the ingestion streams."""
-    from webtally.sources.tables import read_table
-    from webtally.streaming import ingest as IS
-    work = new_work_dir(spark, "ingest")
-    engines = read_table(spark, base_dir, "search_engines")
-    with state_partitions(spark):
-        for q in IS.start_ingest(spark, base_dir, engines, f"{work}/requests",
-                                 f"{work}/quarantine", f"{work}/ckpt"):
-            run_until_done(q)
-    from webtally.operators.ingest import REQUEST_COLUMNS
-    from pyspark.sql import functions as F
+    """The request table written incrementally by the ingestion stream."""
+    work, engines = new_work_dir(spark, "ingest"), read_table(spark, base_dir, "search_engines")
+    run_until_done(start_ingest(spark, base_dir, engines, f"{work}/requests", f"{work}/quarantine", f"{work}/ckpt"))
     table = spark.read.parquet(f"{work}/requests")
     return table.withColumn("log_date", F.col("log_date").cast("date")).select(*REQUEST_COLUMNS)
 

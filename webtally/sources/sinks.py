@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from webtally.session import file_system, path_exists
+
 
 def write_parquet_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write Parquet to a path that must not exist yet (``errorifexists``).
@@ -17,6 +21,25 @@ def write_parquet_new(df: DataFrame, path: str, partition_by: list[str] | None =
     writer.parquet(path)
 
 
+def write_whole(df: DataFrame, root: str, name: str) -> bool:
+    """Write ``df`` as the folder ``name`` of ``root``, which shows up complete or not at all.
+
+    False, and nothing changes, if that folder is already there.  The store must be one
+    that renames folders in one step.
+    """
+    spark = df.sparkSession
+    aside = f"{root}/_aside/{uuid.uuid4().hex}"
+    if path_exists(spark, f"{root}/{name}"):
+        return False
+    df.write.parquet(aside)
+    fs, source = file_system(spark, aside)
+    _, target = file_system(spark, f"{root}/{name}")
+    fs.mkdirs(target.getParent())
+    if not fs.rename(source, target):
+        raise OSError(f"could not move {aside} to {target}")
+    return True
+
+
 def write_text_lines(df: DataFrame, path: str) -> None:
     """Write a one-string-column DataFrame as text files, no header."""
     col = df.columns[0]

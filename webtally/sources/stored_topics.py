@@ -12,31 +12,18 @@ folders in one step.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from webtally.session import file_system, path_exists
+from webtally.sources.sinks import write_whole
 
 RECORDS = "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary"
 
 
-def _put(records: DataFrame, path: str, batch: int) -> None:
-    """Write a batch aside and move it into the topic in one step."""
-    spark = records.sparkSession
-    aside = f"{path}/_aside/{uuid.uuid4().hex}"
-    records.write.parquet(aside)
-    fs, source = file_system(spark, aside)
-    _, target = file_system(spark, f"{path}/batch={batch}")
-    if not fs.rename(source, target):
-        raise OSError(f"could not move {aside} to {target}")
-
-
 def create_topic(spark: SparkSession, path: str) -> None:
     """An empty topic, so that readers can start before the first record arrives."""
-    if not path_exists(spark, f"{path}/batch=-1"):
-        _put(spark.createDataFrame([], RECORDS), path, -1)
+    write_whole(spark.createDataFrame([], RECORDS), path, "batch=-1")
 
 
 def last_record(spark: SparkSession, path: str, before: int) -> Row | None:
@@ -61,14 +48,14 @@ def append(records: DataFrame, path: str, topic: str, batch: int, timestamp: Col
 
     ``position`` (from 0, without gaps) orders the records and ``value`` is their text.
     ``timestamp`` is a column of that name, or an expression that may use ``offset``.
-    A batch without records leaves no trace; one that is there already stays as it is.
+    A batch that is there already stays as it is.
     """
     spark = records.sparkSession
     if path_exists(spark, f"{path}/batch={batch}"):
         return
     last = last_record(spark, path, batch)
     numbered = records.withColumn("offset", (F.col("position") + (last.offset + 1 if last else 0)).cast("bigint"))
-    _put(numbered.select(
+    write_whole(numbered.select(
         F.lit(topic).alias("topic"), F.lit(0).alias("partition"), "offset",
         (F.col("timestamp") if timestamp is None else timestamp).alias("timestamp"),
-        F.lit(None).cast("binary").alias("key"), F.encode("value", "UTF-8").alias("value")), path, batch)
+        F.lit(None).cast("binary").alias("key"), F.encode("value", "UTF-8").alias("value")), path, f"batch={batch}")

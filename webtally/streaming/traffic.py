@@ -1,125 +1,84 @@
-"""The log job as a stream: landed files read once, reports per arrival batch.
-
-Lines are de-duplicated on ``(path, line_no)`` over the stream's whole history,
-so no line is lost however late or out of order its file is read.  They are parsed once, fanned out to
-their (report, item) pairs and counted per 30-second arrival batch.  The
-streaming aggregation runs in update mode; every micro-batch writes the
-changed counts to its own epoch folder, so the final table is the latest
-count per (batch_start, report, item) and a retried micro-batch only
-replaces its own rows.
+"""The log job as a stream: landed files read once, page-view reports kept up to date.
+
+Every micro-batch takes the lines that no earlier one has counted, parses them once and
+adds their counts to a log of totals, filed by arrival date (``dated_log``).  Lines count
+however late or out of order their file is read, and a retried batch replaces its own
+counts.  The stream itself keeps no state, and a batch reads only the dates it holds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from webtally.functions import logline as L
 from webtally.operators import weblog as W
-from webtally.sources.tables import read_table, stream_table
-from webtally.streaming.common import epoch_log_sink, read_latest, run_until_done
-
-REPORT_SCHEMA = "batch_start timestamp, report string, item string, pv bigint"
-REPORT_KEYS = ["batch_start", "report", "item"]
-IP_SCHEMA = "ip string, pv bigint, last_arrival timestamp"
-
-
-def _deduped(lines: DataFrame) -> DataFrame:
-    """First deliveries; the keys of all lines seen stay in the state store."""
-    return lines.dropDuplicates(W.LINE_KEY)
-
-
-def arrival_reports(lines: DataFrame, engines: DataFrame, seconds: int = 30) -> DataFrame:
-    """Streaming counts of the six reports per arrival batch."""
-    fields = W.parse_fields(_deduped(lines), engines, keep=("arrived_at",))
-    exploded = fields.select("arrived_at", F.explode(W.report_items(fields)).alias("ri"))
-    win = F.window("arrived_at", f"{seconds} seconds")
-    return (exploded.groupBy(win.alias("w"), F.col("ri.report").alias("report"),
-                             F.col("ri.item").alias("item"))
-            .agg(F.count(F.lit(1)).alias("pv"))
-            .select(F.col("w.start").alias("batch_start"), "report", "item", "pv"))
-
+from webtally.sources.tables import stream_table
+from webtally.streaming.dated_log import CountedLines
 
-LOG_TIME_SCHEMA = "window_start timestamp, report string, item string, pv bigint"
-LOG_TIME_KEYS = ["window_start", "report", "item"]
 
+def _reports(out_dir: str, time: str) -> CountedLines:
+    keys = [time, "report", "item"]
+    return CountedLines(out_dir, f"{time} timestamp, report string, item string, pv bigint",
+                        lambda rows: rows.groupBy(*keys).agg(F.sum("pv").alias("pv")))
 
-def log_time_reports(lines: DataFrame, engines: DataFrame, seconds: int = 30) -> DataFrame:
-    """Streaming counts of the six reports per window of log time.
 
-    Late files still count in the windows of their log times: the count
-    state is kept without an event-time watermark, so nothing is dropped.
-    """
-    d = _deduped(lines)
-    timed = d.withColumn("log_time", W.L.log_time(F.col("value"))) \
-        .filter(F.col("log_time").isNotNull())
-    fields = W.parse_fields(timed, engines, keep=("log_time",))
-    exploded = fields.select(W.L.floor_time(F.col("log_time"), seconds).alias("window_start"),
-                             F.explode(W.report_items(fields)).alias("ri"))
-    return (exploded.groupBy("window_start", F.col("ri.report").alias("report"),
-                             F.col("ri.item").alias("item"))
-            .agg(F.count(F.lit(1)).alias("pv")))
+def _running_ips(out_dir: str) -> CountedLines:
+    return CountedLines(out_dir, "ip string, pv bigint, last_arrival timestamp", lambda rows: rows.groupBy("ip").agg(
+        F.sum("pv").alias("pv"), F.max("last_arrival").alias("last_arrival")))
 
 
-def start_log_time_reports(spark: SparkSession, source_dir: str, engines: DataFrame,
-                           out_dir: str, checkpoint_dir: str, available_now: bool = True):
-    lines = stream_table(spark, source_dir, "access_log")
-    writer = (log_time_reports(lines, engines).writeStream.outputMode("update")
+def _start(spark: SparkSession, source_dir: str, checkpoint_dir: str, totals: CountedLines,
+           count: Callable[[DataFrame], DataFrame], available_now: bool, max_files: int | None):
+    writer = (stream_table(spark, source_dir, "access_log", max_files).writeStream
               .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(epoch_log_sink(out_dir)))
-    writer = writer.trigger(availableNow=True) if available_now else \
-        writer.trigger(processingTime="30 seconds")
+              .foreachBatch(lambda lines, batch: totals.add(lines, batch, count)))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def read_log_time_reports(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_latest(spark, out_dir, LOG_TIME_SCHEMA, LOG_TIME_KEYS)
+def _six_reports(engines: DataFrame, time: str, seconds: int) -> Callable[[DataFrame], DataFrame]:
+    """The six reports per interval of one of a line's times, filed by arrival date."""
+    def count(lines: DataFrame) -> DataFrame:
+        start = L.floor_time(F.col("arrived_at") if time == "batch_start" else L.log_time(F.col("value")), seconds)
+        timed = lines.withColumn(time, start).filter(F.col(time).isNotNull())
+        return W.six_reports(W.parse_fields(timed, engines, keep=("date", time)), "date", time)
+    return count
 
 
-def start_traffic_reports(spark: SparkSession, source_dir: str, engines: DataFrame,
-                          out_dir: str, checkpoint_dir: str, available_now: bool = True,
-                          max_files_per_trigger: int | None = None):
-    """Start the traffic stream over the landed-lines files in ``source_dir``."""
-    lines = stream_table(spark, source_dir, "access_log", max_files_per_trigger)
-    counts = arrival_reports(lines, engines)
-    writer = (counts.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(epoch_log_sink(out_dir)))
-    writer = writer.trigger(availableNow=True) if available_now else \
-        writer.trigger(processingTime="30 seconds")
-    return writer.start()
+def start_traffic_reports(spark: SparkSession, source_dir: str, engines: DataFrame, out_dir: str, checkpoint_dir: str,
+                          available_now: bool = True, max_files_per_trigger: int | None = None, seconds: int = 30):
+    """Six reports per ``seconds`` of arrival time over the landed files in ``source_dir``."""
+    return _start(spark, source_dir, checkpoint_dir, _reports(out_dir, "batch_start"),
+                  _six_reports(engines, "batch_start", seconds), available_now, max_files_per_trigger)
 
 
 def read_traffic_reports(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_latest(spark, out_dir, REPORT_SCHEMA, REPORT_KEYS)
+    return _reports(out_dir, "batch_start").read(spark)
 
 
-def traffic_report_by_arrival(spark: SparkSession, base_dir: str, work_dir: str) -> DataFrame:
-    """Replay the landed lines under ``base_dir`` through the stream."""
-    engines = read_table(spark, base_dir, "search_engines")
-    q = start_traffic_reports(spark, base_dir, engines, f"{work_dir}/out", f"{work_dir}/ckpt")
-    run_until_done(q)
-    return read_traffic_reports(spark, f"{work_dir}/out")
+def start_log_time_reports(spark: SparkSession, source_dir: str, engines: DataFrame, out_dir: str, checkpoint_dir: str,
+                           available_now: bool = True, max_files_per_trigger: int | None = None, seconds: int = 30):
+    """The same per ``seconds`` of the log's own time; lines without one are left out."""
+    return _start(spark, source_dir, checkpoint_dir, _reports(out_dir, "window_start"),
+                  _six_reports(engines, "window_start", seconds), available_now, max_files_per_trigger)
 
 
-def running_ip_counts(lines: DataFrame) -> DataFrame:
-    """Streaming running page views and latest arrival per client IP."""
-    d = _deduped(lines)
-    return d.groupBy(W.L.client_ip(F.col("value")).alias("ip")).agg(
-        F.count(F.lit(1)).alias("pv"), F.max("arrived_at").alias("last_arrival"))
+def read_log_time_reports(spark: SparkSession, out_dir: str) -> DataFrame:
+    return _reports(out_dir, "window_start").read(spark)
 
 
-def start_running_ip_counts(spark: SparkSession, source_dir: str, out_dir: str,
-                            checkpoint_dir: str, available_now: bool = True,
-                            max_files_per_trigger: int | None = None):
-    """Upsert each batch's changed IPs into an epoch log of running counts."""
-    lines = stream_table(spark, source_dir, "access_log", max_files_per_trigger)
-    writer = (running_ip_counts(lines).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(epoch_log_sink(out_dir)))
-    writer = writer.trigger(availableNow=True) if available_now else \
-        writer.trigger(processingTime="30 seconds")
-    return writer.start()
+def start_running_ip_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
+                            available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Running page views and latest arrival of every client IP."""
+    def count(lines: DataFrame) -> DataFrame:
+        return lines.groupBy("date", L.client_ip(F.col("value")).alias("ip")).agg(
+            F.count("*").alias("pv"), F.max("arrived_at").alias("last_arrival"))
+
+    return _start(spark, source_dir, checkpoint_dir, _running_ips(out_dir), count, available_now, max_files_per_trigger)
 
 
 def read_running_ip_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_latest(spark, out_dir, IP_SCHEMA, ["ip"])
+    return _running_ips(out_dir).read(spark)
