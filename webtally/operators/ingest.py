@@ -62,3 +62,21 @@ def requests(checked: DataFrame, engines: DataFrame) -> DataFrame:
 def quarantined(checked: DataFrame) -> DataFrame:
     return checked.filter(F.col("reason").isNotNull()).select(
         *LINE_KEY, "arrived_at", "reason", "value")
+
+
+def page_errors(requests_: DataFrame) -> DataFrame:
+    """Pages that answered with errors, per day, and the referrer of most of those.
+
+    Lines are counted per referrer first, so a page that has most of a day's traffic is
+    a few rows by the time its referrers are compared.
+    """
+    status = F.col("status")
+    counts = requests_.filter(status.isNotNull()).groupBy(F.col("log_date").alias("day"), "page", "referrer").agg(
+        F.count("*").alias("requests"), F.count_if(status.between(400, 499)).alias("client_errors"),
+        F.count_if(status.between(500, 599)).alias("server_errors"))
+    errors = F.col("client_errors") + F.col("server_errors")
+    linked = (errors > 0) & (F.col("referrer") != "-")
+    top = F.min(F.when(linked, F.struct((-errors).alias("n"), "referrer")))
+    pages = counts.groupBy("day", "page").agg(*[F.sum(c).alias(c) for c in ("requests", "client_errors", "server_errors")], top.alias("top"))
+    return pages.filter(errors > 0).select("day", "page", "requests", "client_errors", "server_errors",
+                                           (errors / F.col("requests")).alias("error_share"), F.col("top.referrer").alias("top_referrer"))

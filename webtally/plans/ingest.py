@@ -21,3 +21,8 @@ def ingest_access_log(spark: SparkSession, base_dir: str) -> DataFrame:
 def quarantine_bad_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed lines that cannot be parsed, with the first reason."""
     return I.quarantined(I.checked_lines(read_table(spark, base_dir, "access_log")))
+
+
+def page_error_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day, the pages that answer with errors and the link that leads there most."""
+    return I.page_errors(ingest_access_log(spark, base_dir))

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from webtally.functions import logline as L
 from webtally.operators import commerce as C
 from webtally.operators import forecast as FC
+from webtally.operators import recommend as R
 from webtally.operators.weblog import timed_lines
 from webtally.plans.commerce import load_deal_table, load_user_table
+from webtally.plans.shop import read_shop_csv
 from webtally.sources.tables import read_table
 
 
@@ -32,3 +34,9 @@ def user_spend_clusters(spark: SparkSession, base_dir: str, k: int = 4) -> DataF
     summary = C.user_spend_summary(load_user_table(spark, base_dir),
                                    load_deal_table(spark, base_dir))
     return FC.spend_segments(users, summary, k)
+
+
+def category_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten categories for each shopper, learned from all months before the newest."""
+    activity = read_shop_csv(spark, base_dir).filter("user_id IS NOT NULL AND cat_id IS NOT NULL")
+    return R.category_recommendations(R.before_last_month(activity)[0])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from webtally.operators import gender_model as G
+from webtally.operators import recommend as R
 from webtally.operators import shop as S
 from webtally.sources.loaders import Loaded, load_shop_csv
 from webtally.session import new_work_dir
@@ -41,3 +42,13 @@ def shop_log_to_gender_topic(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def gender_from_shopping(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.predict_gender(read_shop_csv(spark, base_dir))
+
+
+def categories_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Categories that the same shoppers buy, for cross-selling."""
+    return R.bought_together(read_shop_csv(spark, base_dir))
+
+
+def shop_purchase_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per category, how many shoppers go from viewing to choosing to buying."""
+    return R.purchase_funnel(read_shop_csv(spark, base_dir))

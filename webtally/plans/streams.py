@@ -17,6 +17,7 @@ from webtally.streaming import feed as FS
 from webtally.streaming import live_counts as LC
 from webtally.streaming import shop_dashboard as SD
 from webtally.streaming import traffic as T
+from webtally.streaming.archive import archive_report, start_archive
 from webtally.streaming.common import run_until_done, state_partitions
 from webtally.streaming.ingest import start_ingest
 
@@ -84,3 +85,10 @@ def dashboard_feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     with state_partitions(spark):
         run_until_done(FS.start_feed(spark, base_dir, f"{work}/out", f"{work}/ckpt"))
     return FS.read_feed(spark, f"{work}/out")
+
+
+def archive_topics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive both topics and report the records that never arrived."""
+    work = new_work_dir(spark, "archive_topics")
+    run_until_done(start_archive(spark, base_dir, f"{work}/archive", f"{work}/ckpt"))
+    return archive_report(spark.read.parquet(f"{work}/archive"))
