@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from webtally.llm import licenses, neighbours, quality, toxicity
 from webtally.llm.common import words_of
@@ -81,6 +82,29 @@ def test_learned_terms_are_beginnings_of_words(spark):
     assert toxicity.weight_in("a zorgelfish", lexicon) > 0 == toxicity.weight_in("a bazorgel lobami", lexicon)
 
 
+def test_texts_with_one_opening_all_count(spark):
+    """A source may begin every document with the same header."""
+    docs, labels, rows = labelled(spark, "zorgelbat", "lobami")
+    header = F.concat(F.lit("From the archive of letters to the editor, all rights reserved. " * 2), "text").alias("text")
+    lexicon, *_ = toxicity.fit(docs.select("doc_id", header), labels.withColumnRenamed("bad", "toxic"))
+    assert toxicity.weight_in("a zorgelbat", lexicon) > 0
+
+
+def test_terms_equal_a_plain_search():
+    """Terms and texts are made up; a plain version looks at every place and every term."""
+    lexicon = (("ba", 1.0, False), ("bado", 2.5, False), ("do", 3.0, True), ("si", 1.5, True))
+    pick = random.Random(9)
+    for _ in range(300):
+        text = " ".join("".join(pick.choices(["ba", "do", "s1", "B4"], k=pick.randint(1, 3))) for _ in range(8)) + pick.choice(["", " clown car", "!do"])
+        folded, total = toxicity.fold(text), 0.0
+        for at in range(len(folded)):
+            if at and folded[at - 1].isalnum():
+                continue
+            total += max((w for term, w, whole in lexicon if folded.startswith(term, at)
+                          and not (whole and folded[at + len(term):at + len(term) + 1].isalnum())), default=0.0)
+        assert np.isclose(toxicity.weight_in(text, lexicon), total / (1 + len(text) / 6) ** 0.5), text
+
+
 def test_quality_rules_tell_held_out_texts(spark):
     docs, labels, rows = labelled(spark, "#$%! " * 12, "fine")
     rules = quality.fit(docs, labels.selectExpr("doc_id", "1 - bad as quality"))

@@ -10,9 +10,11 @@ from functools import lru_cache
 
 import numpy as np
 import pytest
+from pyarrow import fs
 from tokenizers import Tokenizer
 
 from webtally.llm import packing, token_files, token_totals, tokens
+from webtally.llm.common import written
 
 TEXTS = ["It's  a test,\n\n we'll see 123 things…", "ÉTÉ à la PLAGE 2²", "ΣΑΣ İstanbul 日本語 x y\u001ez",
          "a" * 3000, "", None, " ", "\r\n\t ' ''s <|endoftext|> 'S", "tab\tand\u000bmore  ", "é ŉ ſ Ÿ ­"]
@@ -125,3 +127,21 @@ def test_empty_tables(spark, docs, tmp_path):
     assert token_files.read_token_files(manifest, str(tmp_path)).count() == 0
     token_totals.commit_batch(token_totals.inserted(token_totals.token_counts(none, path, "v")), str(tmp_path / "t"), "a")
     assert token_totals.totals(spark, str(tmp_path / "t")).count() == 0
+
+
+def test_files_are_read_by_several_tasks_and_in_parts_from_a_store(spark, tmp_path):
+    path = tokens.tokenizer_path(tokens.WORD_BPE)
+    docs = spark.range(400).selectExpr("id AS doc_id", "concat('text number ', id) AS text")
+    parts = [docs.filter(f"doc_id DIV 50 = {i}") for i in range(8)]
+    manifest = token_files.write_token_files(parts[0], path, str(tmp_path)).drop("base")
+    for part in parts[1:]:
+        manifest = manifest.union(token_files.write_token_files(part, path, str(tmp_path)).drop("base"))
+    manifest = written(manifest.selectExpr("*", "first_id AS base"), "manifest")
+    got = token_files.read_token_files(manifest, str(tmp_path))
+    tasks = got.selectExpr("spark_partition_id() AS task").distinct().count()
+    assert manifest.count() >= 8 and tasks >= 6 and got.count() == 400
+    # A subtree of the local store is not taken for a mounted one.
+    file, lengths = manifest.first(), np.array([3, 0, 5])
+    read = token_files._runs(fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()), f"{file['name']}.bin", file["width"], lengths)
+    mapped = token_files._runs(fs.LocalFileSystem(), f"{tmp_path}/{file['name']}.bin", file["width"], lengths)
+    assert [a.tolist() for a in read] == [a.tolist() for a in mapped]

@@ -34,14 +34,14 @@ def _unit(vectors: list) -> np.ndarray:
 def _buckets(unit: np.ndarray, tables: int, directions: int, width: float, probes: int) -> np.ndarray:
     """Names of the ``probes`` likeliest buckets of each vector in each table."""
     pick, found = np.random.default_rng(23 + unit.shape[1]), []
-    moves = np.array(list(itertools.product((0, -1, 1), repeat=directions)))
+    moves = np.array(list(itertools.product((0, -1, 1), repeat=directions) if probes > 1 else [[0] * directions]))
     for table in range(tables):
         lines, shift = pick.normal(size=(unit.shape[1], directions)), pick.uniform(0, 1, directions)
         place = unit @ lines / width + shift
         cell = np.floor(place)
         inside = place - cell
-        cost = (np.where(moves == -1, inside[:, None] ** 2, 0) + np.where(moves == 1, (1 - inside[:, None]) ** 2, 0)).sum(2)
-        first = np.argsort(cost, axis=1, kind="stable")[:, :probes] if probes > 1 else np.zeros((len(unit), 1), int)
+        cost = inside ** 2 @ (moves == -1).T + (1 - inside) ** 2 @ (moves == 1).T
+        first = np.argsort(cost, axis=1, kind="stable")[:, :probes]
         name = np.full(first.shape, table * 4096 + unit.shape[1], np.uint64)
         for cells in np.moveaxis(cell[:, None].astype(np.int64) + moves[first], 2, 0):
             name = mixed(name * np.uint64(31) + cells.astype(np.uint64))

@@ -37,12 +37,16 @@ def _store(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder)
 
 
-def _array(store: fs.FileSystem, path: str, dtype: str) -> np.ndarray:
-    """A file's integers, mapped into memory where the store is a mounted one."""
+def _runs(store: fs.FileSystem, path: str, dtype: str, lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """A file's integers in consecutive runs.  A mounted store's file is mapped into
+    memory; another one is read run by run, ahead by a megabyte."""
     if isinstance(store, fs.LocalFileSystem):
-        return np.memmap(path, dtype, "r")
-    with store.open_input_file(path) as f:
-        return np.frombuffer(f.read_buffer(), dtype)
+        data, ends = np.memmap(path, dtype, "r"), np.cumsum(lengths)
+        yield from (data[end - n:end] for end, n in zip(ends, lengths))
+        return
+    with store.open_input_stream(path, buffer_size=1 << 20) as f:
+        for n in lengths:
+            yield np.frombuffer(f.read(int(n) * np.dtype(dtype).itemsize), dtype)
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 1) -> DataFrame:
@@ -90,15 +94,14 @@ def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
         store, root = _store(folder)
         for batch in batches:
             for f in batch.to_pylist():
-                ids = _array(store, f"{root}/{f['name']}.bin", f["width"])
-                index = _array(store, f"{root}/{f['name']}.idx", "<i8")
-                ends, docs = index[:f["n_docs"] + 1], index[f["n_docs"] + 1:]
+                ends, docs = _runs(store, f"{root}/{f['name']}.idx", "<i8", np.array([f["n_docs"] + 1, f["n_docs"]]))
+                ids = _runs(store, f"{root}/{f['name']}.bin", f["width"], np.diff(ends))
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": pa.array(docs, mask=docs == _NULL_ID),
                     "start": f["base"] + ends[:-1],
                     "n_tokens": np.diff(ends),
-                    "ids_crc32": [zlib.crc32(ids[a:b].astype("<u4").tobytes())
-                                  for a, b in zip(ends[:-1], ends[1:])]})
+                    "ids_crc32": [zlib.crc32(run.astype("<u4").tobytes()) for run in ids]})
 
-    return (manifest.repartition(F.col("name"))
+    # The manifest is tiny whatever the files hold, so their number says how to deal them.
+    return (manifest.repartitionByRange(max(1, manifest.count()), "base", "name")
             .mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long"))

@@ -115,7 +115,7 @@ def fit(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, most_terms:
     """Lexicon, slope and offset, learned from ``labels`` (doc_id, toxic).
 
     At most about ``most_rows`` labelled documents are read, chosen by a hash of their
-    id; of several that begin alike, as copies do, one counts.  The lexicon holds
+    id; of several equal texts with one label, as copies are, one counts.  The lexicon holds
     at most ``most_terms`` learned terms.  Known insults that the labels do not show
     have a middling weight.
     """
@@ -124,7 +124,7 @@ def fit(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, most_terms:
     chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) == 0)
     # The sample has a bounded number of rows, so it may go to every task and back.
     sample = written(docs.select("doc_id", text_bytes().alias("text")).join(F.broadcast(chosen), "doc_id")
-                     .withColumn("opening", F.substring("text", 1, 60)).dropDuplicates(["opening", "toxic"]), "toxicity_sample")
+                     .withColumn("mark", F.sha2("text", 256)).dropDuplicates(["mark", "toxic"]), "toxicity_sample")
     learned = _learned(sample, most_terms)
     strong = {t: odds for t, (odds, evidence) in learned.items() if evidence > LEAST_EVIDENCE and t[-1] != " "}
     lexicon = tuple({**{fold(t): (fold(t), learned.get(fold(t) + " ", (3.0,))[0], True) for t in TERMS},
