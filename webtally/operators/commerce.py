@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webtally.functions.text import parse_bigint, ymd_year
-from webtally.operators.common import bounded_broadcast, top_n
+from webtally.operators.common import top_n
 
 ATTRS = ["gender", "age", "registerDate", "role", "region"]
 
@@ -50,9 +50,10 @@ def users_with_number(users: DataFrame, user: int) -> DataFrame:
 
 
 def user_orders(users: DataFrame, deals: DataFrame, user: int = 1) -> DataFrame:
-    """All orders of one user: the few matching user rows are broadcast."""
-    chosen = bounded_broadcast(users_with_number(users, user).select("userId"))
-    return deals.join(chosen, "userId").select("orderId", "productId", "price", "userId")
+    """All orders of one user.  Orders of other ids go before the join."""
+    chosen = users_with_number(users, user).select("userId")
+    own = deals.filter(parse_bigint(F.col("userId")) == F.lit(user))
+    return own.join(chosen, "userId").select("orderId", "productId", "price", "userId")
 
 
 def user_price_stats(users: DataFrame, deals: DataFrame, user: int = 10) -> DataFrame:
