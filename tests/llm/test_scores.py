@@ -137,3 +137,17 @@ def test_nearest_vectors_against_comparing_all(spark, monkeypatch):
     few = vectors.filter("vec_id in (0, 1, 2, 631)")
     assert neighbours.nearest(few, few).count() == 6
     assert neighbours.nearest(few.filter("false"), few).count() == 0
+
+
+def test_clustered_vectors_need_few_comparisons():
+    """Made-up vectors around 40 centres: neighbours share a bucket with the query."""
+    pick = np.random.default_rng(5)
+    vectors = np.repeat(pick.normal(size=(40, 32)), 50, axis=0) + 0.05 * pick.normal(size=(2000, 32))
+    unit = pick.permutation(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+    width, probes = neighbours.fitted(unit, 5, 2, 7, 0.98)
+    own, visits = (neighbours._buckets(unit, 2, 7, width, n) for n in (1, probes))
+    met = np.array([np.isin(own[:, 0], v[:probes]) | np.isin(own[:, 1], v[probes:]) for v in visits[:200]])
+    near = unit[:200] @ unit.T
+    near[np.arange(200), np.arange(200)] = -9
+    assert np.take_along_axis(met, np.argsort(-near, axis=1)[:, :5], 1).mean() > 0.95
+    assert met.sum(1).mean() < 0.15 * len(unit)

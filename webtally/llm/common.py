@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from webtally.operators.common import bounded_broadcast
 from webtally.session import new_work_dir
 
 # A word is a run of digits, letters A-Z (read as a-z) and any bytes above 0x7F.
@@ -16,6 +17,9 @@ _SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
 LOWER_WORDS = bytes(ord(" ") if b in _SEPARATORS else b + 32 if 65 <= b <= 90 else b
                     for b in range(256))
 
+# Rows that may be sent to every task: tens of megabytes.
+MOST_SENT = 300_000
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 
@@ -41,6 +45,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def of_keys(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """The ``rows`` whose ``keys`` are in ``wanted``, a written table.
+
+    Up to ``MOST_SENT`` keys go to every task, and the rows stay where they are.
+    """
+    return rows.join(bounded_broadcast(wanted.select(*keys).distinct(), MOST_SENT), list(keys), "left_semi")
+
+
 def mixed(h: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values, so that equal low bits mean nothing."""
     h = (h ^ (h >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)

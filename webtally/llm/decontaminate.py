@@ -20,7 +20,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webtally.llm.common import written
+from webtally.llm.common import MOST_SENT, of_keys, written
+from webtally.operators.common import bounded_broadcast
 
 SPAN = 10
 GRAM = 5
@@ -62,9 +63,9 @@ def _spans(texts: DataFrame, length: int) -> DataFrame:
 def _hits(texts: DataFrame, items: DataFrame, length: int) -> DataFrame:
     """``(key, start, end, items)`` for every run of ``length`` words that an item has."""
     prints = _with_fingerprints(items, length).select(F.explode("prints").alias("print")).distinct()
-    met = (_with_fingerprints(texts, length).select("key", F.explode(F.array_distinct("prints")).alias("print"))
-           .join(prints, "print").groupBy("key").agg(F.collect_set("print").alias("met")))
-    near = texts.join(met, "key").dropDuplicates(["key"])
+    met = written(_with_fingerprints(texts, length).select("key", F.explode(F.array_distinct("prints")).alias("print"))
+                  .join(prints, "print").groupBy("key").agg(F.collect_set("print").alias("met")), "benchmark_prints")
+    near = of_keys(texts, met, "key").join(met, "key").dropDuplicates(["key"])
     runs = (_spans(_with_fingerprints(near, length), length)
             .select("key", "met", F.posexplode(F.arrays_zip("prints", "spans")).alias("start", "run"))
             .filter(F.array_contains("met", F.col("run.prints")))
@@ -107,6 +108,6 @@ def contamination(docs: DataFrame, benchmark: DataFrame, *columns: str) -> DataF
         hits.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("places"),
                                 F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
         .select("key", _covered("places").cast("long").alias("n_hit"), "items"), "benchmark_hits")
-    return counted.join(found, "key", "left").select(
+    return counted.join(bounded_broadcast(found, MOST_SENT), "key", "left").select(
         "doc", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))

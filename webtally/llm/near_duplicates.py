@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webtally.llm.common import mixed, text_bytes, text_slices, word_hashes, written
+from webtally.llm.common import mixed, of_keys, text_bytes, text_slices, word_hashes, written
 from webtally.llm.components import connected_components
 
 NGRAM = 5
@@ -191,7 +191,7 @@ def _links(docs: DataFrame, classes: DataFrame, near: DataFrame, threshold: floa
         "component", "class", "n", "n_runs", "words", "mark", F.col("first_id").alias("id"))
     blocks = wanted.groupBy("component").agg(
         F.ceil(F.greatest(F.sum("n_runs") / BLOCK_NGRAMS, F.count("*") / BLOCK_TEXTS)).alias("blocks"))
-    wanted = wanted.join(blocks, "component")
+    wanted = written(wanted.join(blocks, "component"), "candidate_texts")
 
     def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -203,7 +203,7 @@ def _links(docs: DataFrame, classes: DataFrame, near: DataFrame, threshold: floa
                                                  [*rest.schema.names, "runs"])
 
     texts = docs.select(F.xxhash64("text").alias("mark"), text_bytes().alias("text"))
-    one = texts.join(wanted.drop("words", "id", "n_runs"), "mark").dropDuplicates(["class"])
+    one = of_keys(texts, wanted, "mark").join(wanted.drop("words", "id", "n_runs"), "mark").dropDuplicates(["class"])
     sets = one.select("component", "class", "n", "blocks", "text").mapInArrow(
         runs_of, "component long, class long, n long, blocks long, runs array<long>")
     block = F.pmod(F.xxhash64("class"), F.col("blocks"))

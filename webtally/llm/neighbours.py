@@ -4,7 +4,8 @@ Vectors are scaled to length one, where the largest cosine is the smallest dista
 Each table projects them on a few random directions and cuts every line into cells; a
 bucket is one cell of each.  A query visits its own bucket and then its neighbours in
 the order in which they are likely to hold near vectors, judged by how close the query
-lies to the walls between.  All candidates are compared exactly in double precision.
+lies to the walls between.  All candidates are compared exactly in double precision,
+each once, in the first table where it meets the query.
 
 Of equal vectors only the few with the smallest ids can be among the results, and a
 bucket with many vectors is dealt out in chunks that all its queries visit.
@@ -25,6 +26,10 @@ from webtally.llm.common import mixed, written
 # Vectors of a bucket that one task compares at a time.
 CHUNK = 4096
 
+# Cell widths and numbers of probes to choose from.
+WIDTHS = (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0)
+PROBES = (1, 3, 8, 20, 35, 50, 75, 100)
+
 
 def _unit(vectors: list) -> np.ndarray:
     found = np.array(vectors, float).reshape(len(vectors), -1)
@@ -58,9 +63,12 @@ def _hashed(vectors: DataFrame, **shape) -> DataFrame:
                 for part in np.array_split(own, -(-len(own) // 1000)):
                     names = _buckets(_unit([rows[i] for i in part]), **shape)
                     taken = batch.take(pa.array(np.repeat(part, names.shape[1])))
-                    yield pa.RecordBatch.from_arrays([pa.array(names.ravel()), *taken.columns], ["bucket", "vec_id", "embedding"])
+                    before = np.arange(names.shape[1]) // shape["probes"] * shape["probes"]
+                    earlier = pa.array([row[:n] for row in names for n in before], pa.list_(pa.int64()))
+                    yield pa.RecordBatch.from_arrays([pa.array(names.ravel()), *taken.columns, earlier],
+                                                     ["bucket", "vec_id", "embedding", "earlier"])
 
-    return vectors.mapInArrow(name, "bucket long, vec_id long, embedding array<double>")
+    return vectors.mapInArrow(name, "bucket long, vec_id long, embedding array<double>, earlier array<long>")
 
 
 def _nearest_in(k: int):
@@ -69,11 +77,16 @@ def _nearest_in(k: int):
         ids, asks = rows.column("vec_id").to_numpy(), rows.column("asks").to_numpy(zero_copy_only=False)
         unit, out = _unit(rows.column("embedding").to_pylist()), []
         stored, queries = np.flatnonzero(~asks), np.flatnonzero(asks)
+        lists = rows.column("earlier").combine_chunks()
+        earlier = lists.filter(pa.array(~asks)).flatten().to_numpy()
+        earlier = earlier.reshape(len(stored), len(earlier) // max(len(stored), 1))
         for q in queries if len(stored) else []:
-            near = unit[stored] @ unit[q]
-            near[ids[stored] == ids[q]] = -9
+            # A vector that shares an earlier table's bucket with the query was compared there.
+            new = stored[~np.isin(earlier, lists[q].values.to_numpy()).any(1)]
+            near = unit[new] @ unit[q]
+            near[ids[new] == ids[q]] = -9
             least = np.partition(near, -k)[-k] if len(near) > k else -8
-            best = stored[near >= max(least - 1e-9, -8)]
+            best = new[near >= max(least - 1e-9, -8)]
             score = (unit[best] * unit[q]).sum(1)
             first = np.lexsort((ids[best], -score))[:k]
             out.append((np.full(len(first), ids[q]), ids[best][first], score[first]))
@@ -88,7 +101,7 @@ def _compared(stored: DataFrame, asked: DataFrame, k: int) -> DataFrame:
     sizes = stored.groupBy("bucket").agg(F.ceil(F.count("*") / CHUNK).alias("chunks"))
     dealt = stored.join(sizes, "bucket").withColumn("chunk", F.pmod(F.xxhash64("vec_id"), F.col("chunks")))
     visits = asked.join(sizes, "bucket").withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
-    columns = ["bucket", "chunk", "vec_id", "embedding"]
+    columns = ["bucket", "chunk", "vec_id", "embedding", "earlier"]
     both = dealt.select(*columns, F.lit(False).alias("asks")).union(visits.select(*columns, F.lit(True)))
     return both.groupBy("bucket", "chunk").applyInArrow(_nearest_in(k), "query_id long, vec_id long, score double")
 
@@ -99,10 +112,30 @@ def _best(found: DataFrame, k: int) -> DataFrame:
             .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k))
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, tables: int = 8, directions: int = 4,
-            width: float = 1.0, probes: int = 64) -> DataFrame:
+def fitted(sample: np.ndarray, k: int, tables: int, directions: int, recall: float) -> tuple[float, int]:
+    """Cell width and number of probes that find ``recall`` of the true neighbours in a
+    ``sample`` of unit vectors with the fewest comparisons, or else most of them."""
+    asked = np.arange(min(len(sample), 100))
+    near = sample[asked] @ sample.T
+    near[asked, asked] = -9
+    best, tried = np.argsort(-near, axis=1)[:, :k], []
+    for width in WIDTHS:
+        own = _buckets(sample, tables, directions, width, 1)
+        visits = _buckets(sample[asked], tables, directions, width, PROBES[-1]).reshape(len(asked), tables, -1)
+        for probes in PROBES:
+            met = np.stack([np.any([np.isin(own[:, t], v[t, :probes]) for t in range(tables)], 0) for v in visits])
+            found = np.take_along_axis(met, best, 1).mean()
+            tried.append((max(recall - found, 0), met.sum(), width, probes))
+    return min(tried)[2:]
+
+
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, tables: int = 2, directions: int = 7,
+            recall: float = 0.97, sample: int = 2000) -> DataFrame:
     """The ``k`` nearest of ``vectors`` for each of ``queries`` (vec_id, embedding).
 
+    Cell width and probes are fitted to at most ``sample`` vectors, so that ``recall`` of
+    their neighbours are found; among all vectors neighbours are nearer and easier to find.
+
     Results are ranked from 1 by falling cosine and rising id; a vector of the query's
     own id is no result.  Vectors that are null or zero, have null or non-finite parts
     or no id take no part, and only vectors of one length are compared.  A query for
@@ -116,11 +149,15 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, tables: int = 8,
     copies = Window.partitionBy("embedding").orderBy("vec_id")
     stored = written(usable(vectors).withColumn("copy", F.row_number().over(copies)).filter(F.col("copy") <= k + 1).drop("copy"), "vectors")
     asked = written(usable(queries), "queries")
+    some = [r.embedding for r in stored.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).collect()]
+    sizes = [len(v) for v in some]
+    some = [v for v in some if len(v) == max(set(sizes), key=sizes.count)]
+    width, probes = fitted(_unit(some), k, tables, directions, recall) if len(some) > k else (WIDTHS[-1], PROBES[-1])
     shape = {"tables": tables, "directions": directions, "width": width}
     found = written(_best(_compared(_hashed(stored, **shape, probes=1), _hashed(asked, **shape, probes=probes), k), k), "neighbours")
     enough = found.groupBy("query_id").count().filter(F.col("count") >= k)
     few = written(asked.join(enough, asked.vec_id == enough.query_id, "left_anti"), "few_found")
     if few.limit(1).count():
-        everywhere = F.size("embedding").cast("long").alias("bucket")
-        found = _best(found.drop("rank").union(_compared(stored.select(everywhere, "*"), few.select(everywhere, "*"), k)), k)
+        everywhere = F.size("embedding").cast("long").alias("bucket"), F.array().cast("array<long>").alias("earlier")
+        found = _best(found.drop("rank").union(_compared(stored.select("*", *everywhere), few.select("*", *everywhere), k)), k)
     return found.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")

@@ -24,8 +24,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from webtally.llm.common import SpanHashes, text_bytes, text_slices, written
+from webtally.llm.common import MOST_SENT, SpanHashes, of_keys, text_bytes, text_slices, written
 from webtally.llm.suffixes import reach, suffix_array
+from webtally.operators.common import bounded_broadcast
 
 GRAM = 100
 # Bytes that one suffix array holds, unless a single name has more.
@@ -156,11 +157,11 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     mixed = shared.filter("mixed")
     kinds = written(mixed.groupBy("name", "print").agg(F.count("*").alias("times"), F.min("mark").alias("mark")), "block_kinds")
     many = kinds.groupBy("name").count().select("name", (F.col("count") > MOST_BLOCKS).alias("many"))
-    one_each = (mixed.join(kinds.drop("times"), ["name", "print", "mark"]).dropDuplicates(["name", "print"])
-                .join(many, "name"))
+    one_each = written(mixed.join(kinds.drop("times"), ["name", "print", "mark"]).dropDuplicates(["name", "print"])
+                       .join(many, "name"), "different_blocks")
     texts = docs.select(*_marks(), text_bytes().alias("text"))
     block = F.expr(f"substring(text, cast(start + 1 as int), cast(n + {length - 1} as int))").alias("block")
-    found = written(texts.join(one_each, ["mark", "mark2"]).select("name", "print", "n", block, "many")
+    found = written(of_keys(texts, one_each, "mark", "mark2").join(one_each, ["mark", "mark2"]).select("name", "print", "n", block, "many")
                     .dropDuplicates(["name", "print"]), "block_texts")
     equal = _equal_strings(found.filter("not many"), length)
     if found.filter("many").limit(1).count():
@@ -186,7 +187,8 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     is left.
     """
     spans = written(repeated_spans(docs, length), "repeated_spans")
-    rows = docs.select(F.struct("*").alias("doc"), text_bytes().alias("text"), *_marks()).join(spans, ["mark", "mark2"], "left")
+    rows = docs.select(F.struct("*").alias("doc"), text_bytes().alias("text"), *_marks()).join(
+        bounded_broadcast(spans, MOST_SENT), ["mark", "mark2"], "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
