@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 DEFAULT_DEVICE_PRIORITY = ("Android", "iPhone")
 # The device of an agent that names none of the above.
 OTHER_DEVICE = "Default"
-# Layout of the bracketed log time: a space follows each colon.
-LOG_TIME_LAYOUT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}): ([0-9]{2}): ([0-9]{2})$"
 
 
 def _col(c) -> Column:
@@ -86,15 +84,6 @@ def device_class(agent, priority=DEFAULT_DEVICE_PRIORITY) -> Column:
     return F.when(agent.isNull(), F.lit(None)).otherwise(expr.otherwise(F.lit(OTHER_DEVICE)))
 
 
-def log_time_text(value="value") -> Column:
-    """Text between the first '[' and the next ']', NULL if there is none."""
-    v = _col(value)
-    start = F.instr(v, "[")
-    tail = F.substring(v, start + 1, F.length(v))
-    close = F.instr(tail, "]")
-    return F.when((start > 0) & (close > 0), F.substring(tail, 1, close - 1))
-
-
 # The bracketed time right after the first '[', in the log layout, up to ']'.
 LOG_TIME_IN_LINE = r"^[^\[]*\[([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}: [0-9]{2}: [0-9]{2})\]"
 # The log layout with an explicit UTC offset appended, for parsing.
