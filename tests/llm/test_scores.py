@@ -48,6 +48,30 @@ def test_short_notices_are_found_in_any_wording(spark):
     assert not any(got[i] for i in range(len(wordings), len(texts)))
 
 
+def test_the_index_misses_no_place_that_counts():
+    """Notices are damaged at random; a plain version lays every template over every place."""
+    pick, templates = random.Random(3), licenses._templates()
+    vocabulary = sorted({w for t in templates for w in t.words})
+    weight = {w: pick.choice([0.01, 1.0, 3.0, 8.0]) for w in vocabulary}
+    index = licenses.rare_word_index(weight, templates)
+    found = 0
+    for _ in range(400):
+        words = [w for t in pick.choices(templates, k=3) for w in t.words if pick.random() < 0.97]
+        words = [pick.choice(vocabulary) if pick.random() < 0.05 else w for w in words][pick.randint(0, 4):]
+        want = []
+        for t in templates:
+            for start in range(-len(t.words), len(words)):
+                at = [(p, start + p) for p in range(len(t.words)) if 0 <= start + p < len(words)]
+                share = sum(weight[t.words[p]] for p, i in at if words[i] == t.words[p]) / sum(weight[w] for w in t.words)
+                lies_over = b" ".join([b"", *(words[i] for _, i in at), b""])
+                if share >= t.least - 1e-9 and all(b" ".join([b"", *key, b""]) in lies_over for key in t.keys):
+                    want.append((t.label, max(start, 0), t.whole))
+        got = licenses.find_notices(words, weight, templates, index)
+        assert sorted((label, start, whole) for label, start, _, whole in got) == sorted(want)
+        found += len(want)
+    assert found > 400
+
+
 def labelled(spark, bad: str, good: str):
     """Texts of random syllables; bad ones hold one word more."""
     pick = random.Random(8)

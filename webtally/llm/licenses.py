@@ -1,16 +1,17 @@
 """Licence notices in texts, found through their rare words and the words' places.
 
-Templates are indexed by word and position.  For each text the scan takes the words of
-a template that are rarest in the corpus, and every place where one stands proposes an
-alignment of the template with the text.  The template's other words are then looked
-up at their own places relative to that.  An alignment counts if enough of the
-template's weight agrees and its key phrases stand there word for word.
+An index leads from each template's rarest words to the templates and the positions
+where they stand.  Every such word in a text looks up its entries and so proposes how a
+template would lie over the text.  Places that agree on enough of the template's weight,
+word for word and position for position, count if the mandatory key phrases stand there.
+No template is tried on a text that holds none of its rare words.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -55,14 +56,21 @@ NOTICES = [
     ("mpl-2.0", "Mozilla Public License 2.0", ["mozilla public license 2 0"]),
 ]
 
-# Share of a notice's weight that must agree, and rare words that propose alignments.
+# Share of a notice's weight that must agree.
 LEAST_SHARE = 0.7
-PROBES = 3
 
 
-def _templates() -> list[tuple[str, list[bytes], list[list[bytes]], float, bool]]:
-    whole = [(label, words_of(p.encode()), [words_of(p.encode())], 1.0, True) for p, label in PHRASES.items()]
-    return whole + [(label, words_of(text.encode()), [words_of(k.encode()) for k in keys], LEAST_SHARE, False)
+class Template(NamedTuple):
+    label: str
+    words: list[bytes]
+    keys: list[list[bytes]]
+    least: float
+    whole: bool
+
+
+def _templates() -> list[Template]:
+    whole = [Template(label, words_of(p.encode()), [words_of(p.encode())], 1.0, True) for p, label in PHRASES.items()]
+    return whole + [Template(label, words_of(text.encode()), [words_of(k.encode()) for k in keys], LEAST_SHARE, False)
                     for label, text, keys in NOTICES]
 
 
@@ -71,7 +79,7 @@ def rarity(docs: DataFrame) -> dict[bytes, float]:
 
     A task returns at most one row per template word.
     """
-    vocabulary = {w for _, words, *_ in _templates() for w in words}
+    vocabulary = {w for t in _templates() for w in t.words}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, n = Counter(), 0
@@ -91,26 +99,34 @@ def _holds(words: list[bytes], phrase: list[bytes], start: int, end: int) -> boo
     return any(words[i:i + len(phrase)] == phrase for i in range(max(0, start), min(end, len(words)) - len(phrase) + 1))
 
 
-def find_notices(words: list[bytes], weight: dict[bytes, float], templates: list) -> list[tuple[str, int, float, bool]]:
-    """``(label, first word, share, whole phrase)`` for every alignment that counts."""
-    present = weight.keys() & set(words)
-    if not any(set(keys[0]) <= present for _, _, keys, *_ in templates):
-        return []
-    places = defaultdict(list)
-    for i, w in enumerate(words):
-        if w in present:
-            places[w].append(i)
+def rare_word_index(weight: dict[bytes, float], templates: list[Template]) -> dict[bytes, list[tuple[int, int]]]:
+    """For every rare word, the ``(template, position)`` pairs where it stands.
+
+    A template enters with its heaviest words, as many as it takes for the others to
+    weigh less than the share that must agree: no place that counts can miss them all.
+    """
+    index = defaultdict(list)
+    for number, t in enumerate(templates):
+        total = left = sum(weight[w] for w in t.words)
+        for position in sorted(range(len(t.words)), key=lambda p: -weight[t.words[p]]):
+            if left < (t.least - 1e-6) * total:
+                break
+            index[t.words[position]].append((number, position))
+            left -= weight[t.words[position]]
+    return dict(index)
+
+
+def find_notices(words: list[bytes], weight: dict[bytes, float], templates: list[Template],
+                 index: dict[bytes, list[tuple[int, int]]]) -> list[tuple[str, int, float, bool]]:
+    """``(label, first word, share, whole phrase)`` for every place that counts."""
+    proposed = {(number, i - position) for i, w in enumerate(words) if w in index for number, position in index[w]}
     found = []
-    for label, template, keys, least, whole in templates:
-        if not all(present.issuperset(key) for key in keys):
-            continue
-        total = sum(weight[w] for w in template)
-        rare = sorted((p for p, w in enumerate(template) if w in present), key=lambda p: -weight[template[p]])
-        for start in sorted({i - p for p in rare[:PROBES] for i in places[template[p]]}):
-            agreed = sum(weight[w] for p, w in enumerate(template) if 0 <= start + p < len(words) and words[start + p] == w)
-            share = agreed / total if total else 1.0
-            if share >= least - 1e-9 and all(_holds(words, key, start, start + len(template)) for key in keys):
-                found.append((label, max(start, 0), min(share, 1.0), whole))
+    for number, start in sorted(proposed):
+        t, begin, end = templates[number], max(start, 0), start + len(templates[number].words)
+        agreed = sum(weight[w] for w, own in zip(t.words[begin - start:], words[begin:end]) if w == own)
+        share = agreed / sum(weight[w] for w in t.words)
+        if share >= t.least - 1e-9 and all(_holds(words, key, begin, end) for key in t.keys):
+            found.append((t.label, begin, min(share, 1.0), t.whole))
     return found
 
 
@@ -119,16 +135,17 @@ def scan(docs: DataFrame) -> DataFrame:
 
     ``places`` are the first words of all whole phrases and ``base_labels`` their
     labels; ``labels`` has those of notices too, and ``score`` is the best agreement.
-    Null, empty and wordless texts have none.
+    Null, empty and wordless texts have none, and repeated rows are scanned each.
     """
     weight, templates = rarity(docs), _templates()
+    index = rare_word_index(weight, templates)
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for text in batch.column("text"):
                 words = words_of(text.as_py())
-                found = find_notices(words, weight, templates)
+                found = find_notices(words, weight, templates, index)
                 whole = [f for f in found if f[3]]
                 rows.append((len(words), sorted(f[1] for f in whole), sorted({f[0] for f in whole}),
                              sorted({f[0] for f in found}), max((f[2] for f in found), default=0.0)))
