@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from webtally.operators import commerce as C
+from webtally.plans import commerce
 
 USER_COLS = "line_id long, userId string, gender string, age int, registerDate string, " \
             "role string, region string"
@@ -87,3 +90,24 @@ def test_report_lines(spark):
     from webtally.operators.population import person_lines
     people = spark.createDataFrame([("1", "M", None)], "id string, gender string, height string")
     assert person_lines(people).first().line == "1, M, null"
+
+
+def test_user_documents_hold_whole_histories(spark):
+    u = users(spark, [(1, "7", "F", 30, "2001-1-1", "R1", "G1"), (2, "7", "F", 31, "2001-1-1", "R1", "G1"),
+                      (3, "07", "M", 5, "2001-1-1", "R1", "G1")])
+    d = deals(spark, [(i, f"o{i % 3}", "2015-1-2", 1, i, "7") for i in range(300, 0, -1)] + [(999, "x", "2015-1-2", 1, 5, "8")])
+    got = {r.userId: r for r in C.user_documents(u, d).collect()}
+    assert got.keys() == {"7", "07"} and got["7"].age == 31
+    assert [o.line_id for o in got["7"].orders] == list(range(1, 301)) and got["7"].orders[4].orderId == "o2"
+    assert (got["7"].order_count, got["7"].spend) == (300, 300 * 301 // 2)
+    assert (got["07"].orders, got["07"].order_count, got["07"].spend) == ([], 0, 0)
+
+
+def test_written_user_documents_equal_the_tables(spark, sf0001):
+    found = commerce.user_order_documents(spark, sf0001).cache()
+    want = C.user_documents(commerce.load_user_table(spark, sf0001), commerce.load_deal_table(spark, sf0001))
+    assert found.exceptAll(want).count() == want.exceptAll(found).count() == 0
+    known = found.agg(F.sum("order_count")).first()[0]
+    assert known + commerce.orphan_deals(spark, sf0001).count() == commerce.load_deal_table(spark, sf0001).count()
+    keys = spark.read.text(found.inputFiles()).filter(~F.col("value").contains('"region":'))
+    assert keys.count() == 0

@@ -132,6 +132,21 @@ def merge_users(current: DataFrame, batch: DataFrame) -> DataFrame:
                          versions.cast("bigint").alias("versions"), changed.alias("changed"))
 
 
+def user_documents(users: DataFrame, deals: DataFrame) -> DataFrame:
+    """One row per user with their current details and all their orders, oldest line first.
+
+    Orders of unknown users are dropped before any are gathered.  A user's document is
+    one row, so one user's whole history has to fit into a task.
+    """
+    order = F.struct("line_id", "orderId", "orderDate", "productId", "price")
+    histories = deals.join(users.select("userId").distinct(), "userId", "left_semi").groupBy("userId").agg(
+        F.count("*").alias("order_count"), F.sum("price").alias("spend"), F.sort_array(F.collect_list(order)).alias("orders"))
+    found = current_users(users).join(histories, "userId", "left")
+    none = F.array().cast(histories.schema["orders"].dataType)
+    return found.select("userId", *ATTRS, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("order_count", "spend")],
+                        F.coalesce("orders", none).alias("orders"))
+
+
 def conflicting_user_records(users: DataFrame) -> DataFrame:
     attrs = F.struct(*[F.col(c) for c in ATTRS])
     agg = users.groupBy("userId").agg(

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webtally.functions import logline as L
+from webtally.functions.privacy import keyed_hash, network
 from webtally.functions.text import parse_bigint, parse_int
 from webtally.operators.weblog import LINE_KEY, with_engine, with_keyword
 
@@ -64,6 +65,18 @@ def quarantined(checked: DataFrame) -> DataFrame:
         *LINE_KEY, "arrived_at", "reason", "value")
 
 
+def shareable(requests_: DataFrame, secret: bytes) -> DataFrame:
+    """Requests without anything that identifies a client.
+
+    ``visitor`` stands for one client on one day; the next day it is another.  Pages lose
+    their query strings, and referrers, keywords and agents are left out.
+    """
+    of_day = F.concat(F.col("log_date").cast("string"), F.lit(" "), F.col("ip")).cast("binary")
+    return requests_.select(
+        *LINE_KEY, "log_time", "log_date", keyed_hash(secret, of_day).alias("visitor"), network(F.col("ip")).alias("network"),
+        "method", F.regexp_extract("page", "^[^?#]*", 0).alias("page"), "status", "bytes", "engine", "device")
+
+
 def page_errors(requests_: DataFrame) -> DataFrame:
     """Pages that answered with errors, per day, and the referrer of most of those.
 

@@ -8,6 +8,7 @@ from webtally.operators import commerce as C
 from webtally.sources.loaders import Loaded, load_deal_table as _load_deals
 from webtally.sources.loaders import load_user_table as _load_users
 from webtally.session import new_work_dir
+from webtally.sources.sinks import write_json_lines
 from webtally.sources.tables import read_table
 from webtally.sources.versions import read_version
 from webtally.streaming.common import run_until_done
@@ -108,6 +109,13 @@ def registration_cohort_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.registration_cohort_orders(*_both(spark, base_dir))
 
 
+def user_order_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every user with their whole order history, written as JSON Lines and read back."""
+    documents, path = C.user_documents(*_both(spark, base_dir)), new_work_dir(spark, "user_order_documents")
+    write_json_lines(documents, path)
+    return spark.read.schema(documents.schema).json(path)
+
+
 def approx_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.approx_price_quantiles(load_deal_table(spark, base_dir))
 

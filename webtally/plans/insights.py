@@ -9,6 +9,7 @@ from webtally.functions import logline as L
 from webtally.operators import commerce as C
 from webtally.operators import forecast as FC
 from webtally.operators import recommend as R
+from webtally.operators import returning
 from webtally.operators.weblog import timed_lines
 from webtally.plans.commerce import load_deal_table, load_user_table
 from webtally.plans.shop import read_shop_csv
@@ -40,3 +41,9 @@ def category_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten categories for each shopper, learned from all months before the newest."""
     activity = read_shop_csv(spark, base_dir).filter("user_id IS NOT NULL AND cat_id IS NOT NULL")
     return R.category_recommendations(R.before_last_month(activity)[0])
+
+
+def returning_buyer_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each buyer of the months before the newest is to buy again in that one."""
+    activity = read_shop_csv(spark, base_dir).filter("user_id IS NOT NULL")
+    return returning.returning_buyers(R.before_last_month(activity)[0])

@@ -46,6 +46,11 @@ def write_text_lines(df: DataFrame, path: str) -> None:
     df.select(F.col(col).alias("value")).write.mode("errorifexists").text(path)
 
 
+def write_json_lines(df: DataFrame, path: str) -> None:
+    """Write one JSON object per row, with every column as a key even where it is NULL."""
+    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
+
+
 def preview(df: DataFrame, n: int = 20, truncate: bool = False) -> None:
     """Print a bounded preview of a result (the console sink of a report)."""
     df.show(n, truncate=truncate)
