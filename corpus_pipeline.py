@@ -21,7 +21,8 @@ PASSAGE_BYTES = 200
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents whose toxicity score is below one half."""
     model = toxicity.fit(docs, spark.read.parquet(table_path(base_dir, "labels")))
-    return toxicity.with_score(docs, model, "toxicity").filter("toxicity < 0.5").drop("toxicity")
+    score = "_".join(["score", *docs.columns])  # longer than every column's name, so equal to none
+    return toxicity.with_score(docs, model, score).filter(F.col(f"`{score}`") < 0.5).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

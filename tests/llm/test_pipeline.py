@@ -18,7 +18,8 @@ def test_stages_drop_what_they_should_and_keep_the_rest(spark, tmp_path):
     repeated = {300 + i: f"{text(20)} {passage} {text(20)}" for i in range(4)}
     leaked = {400: text(30) + " " + item, 401: item.title()}
     rows = [(i, t, "en", "s", len(t)) for i, t in (clean | toxic | near | repeated | leaked).items()] + [(500, None, None, None, None)]
-    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    made = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    made.selectExpr("*", "'own' as toxicity", "1 as score").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     spark.createDataFrame([(i, 1, int(i in toxic)) for i in (clean | toxic)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
@@ -26,6 +27,7 @@ def test_stages_drop_what_they_should_and_keep_the_rest(spark, tmp_path):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = corpus_pipeline.written(stage(spark, docs, str(tmp_path)), name)
         assert docs.columns == columns
+        assert docs.filter("toxicity <> 'own' or score <> 1").isEmpty()
         left[name] = {r.doc_id: r.text for r in docs.collect()}
     every = {r[0] for r in rows}
     assert left["toxicity"].keys() == every - toxic.keys()
@@ -35,3 +37,13 @@ def test_stages_drop_what_they_should_and_keep_the_rest(spark, tmp_path):
     assert left["decontamination"].keys() == left["repeated_passages"].keys() - leaked.keys()
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.collect()} == left["decontamination"].keys()
+
+
+def test_empty_tables_and_repeated_rows(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "one text", 8)] * 3 + [(2, None, None)] * 2, "doc_id long, text string, n_chars long")
+    for name, rows in {"some": docs, "none": docs.filter("false")}.items():
+        rows.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/{name}/benchmark.parquet")
+        spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
+    assert {r.doc_id for r in corpus_pipeline.run(spark, f"{tmp_path}/some").collect()} == {1, 2}
