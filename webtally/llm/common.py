@@ -90,7 +90,7 @@ class SpanHashes:
         return mixed((self.sums[ends] - self.sums[starts]) * self._inverses[starts])
 
 
-def text_slices(column: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_slices(column: pa.Array, most_bytes: int = 1 << 18) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Consecutive texts of a binary column, some at a time: the first row's
     number, their joined bytes and the offsets of each text in them.
 
