@@ -163,6 +163,16 @@ def test_nearest_vectors_against_comparing_all(spark, monkeypatch):
     assert neighbours.nearest(few.filter("false"), few).count() == 0
 
 
+def test_visited_buckets_are_not_sent_to_every_task(spark):
+    """A few queries in a small file still visit very many buckets."""
+    pick = np.random.default_rng(6)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(pick.normal(size=(300, 8)))], "vec_id long, embedding array<double>")
+    shape = {"tables": 2, "directions": 7, "width": 2.0}
+    found = neighbours._compared(neighbours._hashed(vectors, **shape, probes=1), neighbours._hashed(vectors.limit(6), **shape, probes=100), 5)
+    found.collect()
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_clustered_vectors_need_few_comparisons():
     """Made-up vectors around 40 centres: neighbours share a bucket with the query."""
     pick = np.random.default_rng(5)
