@@ -165,6 +165,20 @@ def test_documents_in_shards(spark, tables):
     assert sum(r.size for rows in shards.values() for r in rows) == sum(len(t.encode()) + 1 for t in PLAIN.values())
 
 
+def test_whole_documents_are_dealt_into_shards(spark, tables, monkeypatch):
+    dealt = []
+
+    def into_shards(*args, of=jobs.sharding.into_shards, **kwargs):
+        dealt.append(of(*args, **kwargs))
+        return dealt[-1]
+
+    monkeypatch.setattr(jobs.sharding, "into_shards", into_shards)
+    jobs.documents_in_shards(spark, tables)
+    rows = [r.row.asDict() for r in dealt[0].collect()]
+    assert {r["doc_id"]: r["text"] for r in rows} == TEXTS
+    assert all(r["lang"] == "en" and r["source"] == ("s" if r["doc_id"] % 2 else None) for r in rows)
+
+
 @pytest.mark.parametrize("job, limit", [(jobs.toxicity_scores, 0.5), (jobs.quality_scores, 0.3)])
 def test_scores(spark, tables, job, limit):
     for i, r in by_id(job(spark, tables)).items():
