@@ -54,3 +54,15 @@ def assert_same_rows(actual, expected, label: str = ""):
     assert len(a) == len(e), f"{label}: {len(a)} rows vs {len(e)} expected"
     for x, y in zip(a, e):
         assert x == y, f"{label}: {x} != {y}"
+
+
+def counting(df):
+    """``df`` and an accumulator that counts the rows read from it, again on every reading."""
+    read = df.sparkSession.sparkContext.accumulator(0)
+
+    def passed(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(passed, df.schema), read
