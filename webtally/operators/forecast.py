@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from webtally.functions.logline import floor_time
 from webtally.functions.text import ymd_date
+from webtally.session import written
 
 
 def monthly_orders(deals: DataFrame) -> DataFrame:
@@ -33,7 +34,11 @@ def forecast_monthly(history: DataFrame, horizon: int = 12) -> DataFrame:
     one-hot month of year); the next ``horizon`` months are predicted.
     Output rows are the history (kind 'actual') and the forecast months
     (kind 'forecast') with predicted orders and revenue.
+
+    The history is written once, a row per month, so that the orders behind it are
+    read and added up only once, and never in the single task that fits the models.
     """
+    history = written(history, "monthly_history")
     first = history.agg(F.min("month")).first()[0]
     if first is None:
         return history.select("month", F.lit("actual").alias("kind"),
